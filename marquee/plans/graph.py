@@ -100,11 +100,13 @@ adj AS (SELECT src, dst FROM edges UNION ALL SELECT dst, src FROM edges)
 """
 
 ACTOR_GRAPH_BUILD_SQL = GRAPH_CTE + r"""
-, films AS (
+, last AS (
+  SELECT film, imdb_score FROM lines QUALIFY row_number() OVER (PARTITION BY film ORDER BY line_no DESC) = 1),
+films AS (
   SELECT 'movie:' || film AS id, 'movie' AS kind, film AS name,
-    CASE WHEN regexp_full_match(arg_max(imdb_score, line_no), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN TRY_CAST(arg_max(imdb_score, line_no) AS DOUBLE) END AS imdb_score
-  FROM lines GROUP BY film),
+    CASE WHEN regexp_full_match(imdb_score, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(imdb_score AS DOUBLE) END AS imdb_score
+  FROM last),
 actors AS (SELECT DISTINCT dst AS id, 'actor' AS kind, substr(dst, 7) AS name, CAST(NULL AS DOUBLE) AS imdb_score
            FROM edges),
 v AS (SELECT * FROM films UNION ALL SELECT * FROM actors)
