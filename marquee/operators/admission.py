@@ -64,6 +64,41 @@ def rank_in_group(df: DataFrame, group: str, order: str, block_size: int = DEFAU
     return ranked
 
 
+def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
+                 prior_admitted: DataFrame | None, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """(status per requested pair, seated pairs).
+
+    Validity belongs to the (show, attendee) pair, so requests are first
+    reduced to one row per pair holding its first request id (an aggregation
+    with a map-side partial step: repeats and copies vanish before the
+    shuffle), and only those pairs meet the show and attendee tables.
+    """
+    pairs = requests.groupBy("show_id", "attendee_id").agg(F.min("request_id").alias("_first"))
+    known = attendees.select("attendee_id").distinct().withColumn("_known", F.lit(True))
+    status = pairs.join(bookable_shows(shows, venues), "show_id", "left").join(known, "attendee_id", "left")
+    if prior_admitted is not None:
+        taken = prior_admitted.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
+        prior_pairs = prior_admitted.select("show_id", "attendee_id").distinct().withColumn("_prior", F.lit(True))
+        status = (status.join(taken, "show_id", "left").join(prior_pairs, ["show_id", "attendee_id"], "left")
+                  .withColumn("_seats", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0))))
+    else:
+        status = status.withColumn("_prior", F.lit(None).cast("boolean")).withColumn("_seats", F.col("capacity"))
+    candidates = status.filter(F.col("capacity").isNotNull() & F.col("_known").isNotNull() & F.col("_prior").isNull())
+    ranked = rank_in_group(candidates.select("show_id", "attendee_id", F.col("_first").alias("request_id"), "_seats"),
+                           "show_id", "request_id", block_size, limit="_seats")
+    return status, ranked.select("show_id", "attendee_id")
+
+
+def seat(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
+         block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The admitted (show_id, attendee_id) pairs: the attendance table after its rules.
+
+    The same pairs as the admitted rows of ``admit``, without deciding every
+    single request.
+    """
+    return _pair_status(requests, shows, venues, attendees, None, block_size)[1]
+
+
 def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
           prior_admitted: DataFrame | None = None,
           block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -75,41 +110,19 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     taken and their pairs count as already admitted, so a stream can be
     decided batch by batch with the same result as one pass.
     """
-    distinct = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
-    known_people = attendees.select("attendee_id").distinct().withColumn("_known", F.lit(True))
-    checked = (distinct.join(bookable_shows(shows, venues), "show_id", "left")
-               .join(known_people, "attendee_id", "left"))
-    unknown = F.when(F.col("capacity").isNull(), F.lit(UNKNOWN_SHOW)).when(
-        F.col("_known").isNull(), F.lit(UNKNOWN_ATTENDEE))
-    checked = checked.withColumn("_bad", unknown)
-
-    valid = checked.filter(F.col("_bad").isNull()).select("request_id", "show_id", "attendee_id", "capacity")
-    if prior_admitted is not None:
-        taken = prior_admitted.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
-        prior_pairs = prior_admitted.select("show_id", "attendee_id").distinct().withColumn("_prior", F.lit(True))
-        valid = (valid.join(taken, "show_id", "left").join(prior_pairs, ["show_id", "attendee_id"], "left")
-                 .withColumn("_seats", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0))))
-    else:
-        valid = valid.withColumn("_prior", F.lit(None).cast("boolean")).withColumn("_seats", F.col("capacity"))
-
-    pair = Window.partitionBy("show_id", "attendee_id")
-    valid = valid.withColumn("_first", F.min("request_id").over(pair))
-    firsts = valid.filter((F.col("request_id") == F.col("_first")) & F.col("_prior").isNull())
-    ranked = rank_in_group(firsts.select("show_id", "attendee_id", "request_id", "_seats"),
-                           "show_id", "request_id", block_size, limit="_seats")
-    seated = ranked.select("show_id", "attendee_id", F.lit(True).alias("_seated"))
-
-    decided = valid.join(seated, ["show_id", "attendee_id"], "left")
-    reason = (F.when(F.col("_prior").isNotNull(), F.lit(DUPLICATE))
+    status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size)
+    status = status.join(seated.withColumn("_seated", F.lit(True)), ["show_id", "attendee_id"], "left")
+    rows = requests.select("request_id", "show_id", "attendee_id").join(status, ["show_id", "attendee_id"])
+    # Copies share their pair, so this deduplication reuses the join's partitioning.
+    rows = rows.dropDuplicates(["show_id", "attendee_id", "request_id"])
+    reason = (F.when(F.col("capacity").isNull(), F.lit(UNKNOWN_SHOW))
+              .when(F.col("_known").isNull(), F.lit(UNKNOWN_ATTENDEE))
+              .when(F.col("_prior").isNotNull(), F.lit(DUPLICATE))
               .when((F.col("request_id") == F.col("_first")) & F.col("_seated"), F.lit(None).cast("string"))
               .when(F.col("_seated"), F.lit(DUPLICATE))
               .otherwise(F.lit(FULL)))
-    decided = decided.select("request_id", "show_id", "attendee_id", reason.alias("reason"))
-    refused = checked.filter(F.col("_bad").isNotNull()).select(
-        "request_id", "show_id", "attendee_id", F.col("_bad").alias("reason"))
-    return (decided.unionByName(refused)
-            .withColumn("admitted", F.col("reason").isNull())
-            .select("request_id", "show_id", "attendee_id", "admitted", "reason"))
+    return rows.select("request_id", "show_id", "attendee_id", reason.isNull().alias("admitted"),
+                       reason.alias("reason"))
 
 
 def admitted_pairs(decisions: DataFrame) -> DataFrame:

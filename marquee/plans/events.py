@@ -17,8 +17,7 @@ from marquee.sources.views import register_views
 
 def _admitted(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     t = read_tables(spark, tables_dir, "attendance", "shows", "venues", "attendees")
-    decisions = admission.admit(t["attendance"], t["shows"], t["venues"], t["attendees"])
-    return t, admission.admitted_pairs(decisions)
+    return t, admission.seat(t["attendance"], t["shows"], t["venues"], t["attendees"])
 
 
 def run_attendance_admission(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
