@@ -174,3 +174,56 @@ def refresh_sold_out(attendance: DataFrame, shows: DataFrame, venues: DataFrame)
 def cancel(pairs: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Admitted pairs left after removing every pair with a cancellation."""
     return pairs.join(cancellations.select("show_id", "attendee_id"), ["show_id", "attendee_id"], "left_anti")
+
+
+def show_occupancy(pairs: DataFrame, shows: DataFrame, venues: DataFrame) -> DataFrame:
+    """Admitted attendees over venue capacity per show, to spot half-empty shows.
+
+    occupancy is attendees / capacity as a decimal with 4 places (null when
+    the venue or its capacity is missing, or the capacity is below 1).
+    """
+    counts = attendees_per_show(pairs)
+    joined = (shows.select("show_id", F.col("name").alias("show_name"), "venue_id")
+              .join(venues.select("venue_id", "capacity"), "venue_id", "left")
+              .join(counts, "show_id", "left")
+              .withColumn("attendees", F.coalesce("attendees", F.lit(0))))
+    share = F.when(F.col("capacity") >= 1,
+                   (F.col("attendees").cast(T.DecimalType(20, 0)) / F.col("capacity")).cast(T.DecimalType(9, 4)))
+    return joined.select("show_id", "show_name", "venue_id", "attendees", "capacity", share.alias("occupancy"))
+
+
+def venue_rent_cover(pairs: DataFrame, shows: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per venue: shows held, ticket revenue and rent paid over them, and whether revenue covers rent.
+
+    Rent is paid once per show; a null price adds no revenue, a null rent
+    leaves rent_paid and covered null.  Venues without shows are absent.
+    """
+    revenue = (attendees_per_show(pairs).join(shows.select("show_id", "price"), "show_id")
+               .select("show_id", (F.col("attendees") * F.col("price")).alias("revenue")))
+    per_venue = (shows.select("show_id", "venue_id").join(revenue, "show_id", "left")
+                 .groupBy("venue_id").agg(F.count(F.lit(1)).alias("shows"),
+                                          F.coalesce(F.sum("revenue"), F.lit(0)).cast(T.DecimalType(38, 2))
+                                          .alias("revenue")))
+    out = per_venue.join(venues.select("venue_id", "rent"), "venue_id")
+    rent_paid = (F.col("rent") * F.col("shows")).cast(T.DecimalType(38, 2))
+    return out.select("venue_id", "shows", "revenue", rent_paid.alias("rent_paid"),
+                      (F.col("revenue") >= rent_paid).alias("covered"))
+
+
+def artist_earnings_by_year(bookings: DataFrame, shows: DataFrame, artists: DataFrame) -> DataFrame:
+    """Fees earned per artist and year: each show of an activity pays all its bookings.
+
+    Booking fees are summed per (activity, artist) and shows counted per
+    (activity, year) before the two meet, so the join has one row per
+    artist, activity and year rather than per booking and show.
+    """
+    fees = (bookings.groupBy("activity_id", "artist_id").agg(F.sum("fee").alias("fee"))
+            .filter(F.col("fee").isNotNull()))
+    runs = shows.groupBy("activity_id", F.year("starts_at").alias("year")).agg(F.count(F.lit(1)).alias("shows"))
+    earned = (fees.join(runs, "activity_id")
+              .groupBy("artist_id", "year").agg(F.sum(F.col("fee") * F.col("shows")).cast(T.DecimalType(38, 2))
+                                               .alias("earnings"),
+                                               F.sum("shows").alias("shows")))
+    return (earned.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
+            .select("artist_id", "artist", "year", "shows", "earnings")
+            .orderBy("year", F.col("earnings").desc(), "artist_id"))

@@ -24,20 +24,19 @@ def run_attendance_admission(spark: SparkSession, tables_dir: str, out_dir: str
     """Admit requests in arrival order until each venue is full.
 
     Writes, below ``out_dir``: ``decisions`` (every distinct request with its
-    verdict), ``attendance`` (the admitted pairs), ``quarantine`` (refused
-    requests with their reason) and ``sold_out`` (each show's flag).  The
-    decisions are written once and the other tables are derived from the
-    written copy, so the admission runs once however many tables follow.
+    verdict, split into ``outcome=attendance`` and ``outcome=quarantine`` in
+    one pass), ``attendance`` (the admitted pairs) and ``sold_out`` (each
+    show's flag), the last two derived from the written decisions.
     """
     out_dir = out_dir or new_run_dir(spark, "attendance_admission")
     t = read_tables(spark, tables_dir, "attendance", "shows", "venues", "attendees")
     decisions = admission.admit(t["attendance"], t["shows"], t["venues"], t["attendees"])
-    decisions.write.mode("errorifexists").parquet(f"{out_dir}/decisions")
-    written = spark.read.parquet(f"{out_dir}/decisions")
-    pairs = admission.admitted_pairs(written)
+    outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
+    decisions.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/decisions")
+    written = spark.read.parquet(f"{out_dir}/decisions").drop("outcome")
+    pairs = spark.read.parquet(f"{out_dir}/decisions/outcome=attendance").select("show_id", "attendee_id")
     pairs.write.mode("errorifexists").parquet(f"{out_dir}/attendance")
-    written.filter(~F.col("admitted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    flags = admission.sold_out_flags(pairs, t["shows"], t["venues"])
+    flags = admission.sold_out_flags(spark.read.parquet(f"{out_dir}/attendance"), t["shows"], t["venues"])
     flags.write.mode("errorifexists").parquet(f"{out_dir}/sold_out")
     return written
 
@@ -284,3 +283,50 @@ counts AS (SELECT show_id, count(*) AS n FROM remaining GROUP BY show_id)
 SELECT s.show_id, coalesce(c.n, 0) AS attendees, coalesce(c.n, 0) = v.capacity AS sold_out
 FROM shows s LEFT JOIN venues v ON s.venue_id = v.venue_id LEFT JOIN counts c ON s.show_id = c.show_id
 """
+
+
+def show_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each show's seats taken by admitted attendees."""
+    t, pairs = _admitted(spark, tables_dir)
+    return reports.show_occupancy(pairs, t["shows"], t["venues"])
+
+
+def venue_rent_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each venue's ticket revenue covers the rent of its shows."""
+    t, pairs = _admitted(spark, tables_dir)
+    return reports.venue_rent_cover(pairs, t["shows"], t["venues"])
+
+
+def artist_earnings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees per artist and year over the shows of their activities."""
+    t = read_tables(spark, tables_dir, "bookings", "shows", "artists")
+    return reports.artist_earnings_by_year(t["bookings"], t["shows"], t["artists"])
+
+
+SHOW_OCCUPANCY_SQL = ADMITTED_PAIRS_CTE + """
+, counts AS (SELECT show_id, count(*) AS n FROM admitted GROUP BY show_id)
+SELECT s.show_id, s.name AS show_name, s.venue_id, coalesce(c.n, 0) AS attendees, v.capacity,
+       CASE WHEN v.capacity >= 1 THEN CAST(round(CAST(coalesce(c.n, 0) AS DECIMAL(20,0)) / v.capacity, 4)
+            AS DECIMAL(9,4)) END AS occupancy
+FROM shows s LEFT JOIN venues v ON s.venue_id = v.venue_id LEFT JOIN counts c ON s.show_id = c.show_id
+"""
+
+VENUE_RENT_COVER_SQL = ADMITTED_PAIRS_CTE + """
+, counts AS (SELECT show_id, count(*) AS n FROM admitted GROUP BY show_id),
+per_venue AS (
+  SELECT s.venue_id, count(*) AS shows, CAST(coalesce(sum(c.n * s.price), 0) AS DECIMAL(38,2)) AS revenue
+  FROM shows s LEFT JOIN counts c ON s.show_id = c.show_id GROUP BY s.venue_id)
+SELECT p.venue_id, p.shows, p.revenue, CAST(v.rent * p.shows AS DECIMAL(38,2)) AS rent_paid,
+       p.revenue >= CAST(v.rent * p.shows AS DECIMAL(38,2)) AS covered
+FROM per_venue p JOIN venues v ON p.venue_id = v.venue_id
+"""
+
+ARTIST_EARNINGS_BY_YEAR_SQL = """
+WITH fees AS (SELECT activity_id, artist_id, sum(fee) AS fee FROM bookings GROUP BY 1, 2 HAVING sum(fee) IS NOT NULL),
+runs AS (SELECT activity_id, CAST(year(starts_at) AS INTEGER) AS year, count(*) AS shows FROM shows GROUP BY 1, 2)
+SELECT f.artist_id, a.name AS artist, r.year, sum(r.shows) AS shows,
+       CAST(sum(f.fee * r.shows) AS DECIMAL(38,2)) AS earnings
+FROM fees f JOIN runs r ON f.activity_id = r.activity_id JOIN artists a ON f.artist_id = a.artist_id
+GROUP BY f.artist_id, a.name, r.year
+ORDER BY year, earnings DESC
+"""

@@ -128,18 +128,25 @@ def _checked(name: str, df: DataFrame, accepted: dict[str, DataFrame]) -> DataFr
     return rows.select(*df.columns, "_copies", "reason")
 
 
-def _split_keys(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with reason and copies) once keys are enforced."""
+def _enforce_keys(name: str, rows: DataFrame) -> DataFrame:
+    """Rows with ``copies``, ``reason`` and ``outcome`` once the primary key is enforced.
+
+    The first passing row per key is accepted once; its extra copies and the
+    other passing rows of its key are quarantined as ``duplicate_key``.
+    """
     key = ig.PRIMARY_KEYS[name]
     data = [c for c in rows.columns if c not in ("_copies", "reason")]
     passing = rows.filter(F.col("reason").isNull())
-    winners = ig.keep_first(passing, key, [F.col(c) for c in data]).select(*data, "_copies")
+    winners = ig.keep_first(passing, key, [F.col(c) for c in data]).select(*data)
     marked = passing.join(winners.select(*data, F.lit(True).alias("_won")), data, "left")
     later = (marked.select(*data, F.when(F.col("_won").isNull(), F.col("_copies"))
-                           .otherwise(F.col("_copies") - 1).alias("_copies"))
-             .filter(F.col("_copies") > 0).withColumn("reason", F.lit("duplicate_key")))
-    rejected = rows.filter(F.col("reason").isNotNull()).unionByName(later)
-    return winners.select(*data), rejected.withColumnRenamed("_copies", "copies")
+                           .otherwise(F.col("_copies") - 1).alias("copies"))
+             .filter(F.col("copies") > 0).withColumn("reason", F.lit("duplicate_key")))
+    failed = rows.filter(F.col("reason").isNotNull()).withColumnRenamed("_copies", "copies")
+    accepted = winners.select(*data, F.lit(1).cast("bigint").alias("copies"),
+                              F.lit(None).cast("string").alias("reason"))
+    return (accepted.withColumn("outcome", F.lit("accepted"))
+            .unionByName(failed.unionByName(later).withColumn("outcome", F.lit("quarantine"))))
 
 
 def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,37 +156,31 @@ def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     references to the *accepted* parent rows, the date rule for shows, then
     the primary key (the first row per key wins).  Attendance requests then go
     through admission against the accepted shows, venues and attendees.
-    Accepted rows are written to ``accepted/<table>``, rejected ones to
-    ``quarantine/<table>`` with their first failure and number of copies.
-    Returns (table_name, reason, rows): null reason counts accepted rows.
+    Each table is written once, split by outcome: ``<table>/outcome=accepted``
+    and ``<table>/outcome=quarantine``, the latter with the first failure and
+    the number of copies.  Returns (table_name, reason, rows): a null reason
+    counts accepted rows.
     """
     out_dir = out_dir or new_run_dir(spark, "event_tables_load")
     raw = read_tables(spark, tables_dir, *EVENT_TABLES)
     accepted: dict[str, DataFrame] = {}
-    summaries = []
+    written: dict[str, DataFrame] = {}
     for name in EVENT_TABLES:
         if name == "attendance":
-            continue
-        good, bad = _split_keys(name, _checked(name, raw[name], accepted))
-        good.write.mode("errorifexists").parquet(f"{out_dir}/accepted/{name}")
-        bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-        accepted[name] = spark.read.parquet(f"{out_dir}/accepted/{name}")
-        rejected = spark.read.parquet(f"{out_dir}/quarantine/{name}")
-        summaries.append(accepted[name].agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("reason"), "rows"))
-        summaries.append(rejected.groupBy("reason").agg(F.sum("copies").alias("rows"))
-                         .select(F.lit(name).alias("table_name"), "reason", "rows"))
-    decisions = admission.admit(raw["attendance"], accepted["shows"], accepted["venues"], accepted["attendees"])
-    decisions.write.mode("errorifexists").parquet(f"{out_dir}/decisions/attendance")
-    decided = spark.read.parquet(f"{out_dir}/decisions/attendance")
-    decided.filter("admitted").select("request_id", "show_id", "attendee_id").write.mode("errorifexists").parquet(
-        f"{out_dir}/accepted/attendance")
-    decided.filter(~F.col("admitted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/attendance")
-    summaries.append(decided.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit("attendance").alias("table_name"), "reason", "rows"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
+            decided = admission.admit(raw["attendance"], accepted["shows"], accepted["venues"], accepted["attendees"])
+            tagged = decided.select("request_id", "show_id", "attendee_id", F.lit(1).cast("bigint").alias("copies"),
+                                    "reason", F.when(F.col("admitted"), F.lit("accepted"))
+                                    .otherwise(F.lit("quarantine")).alias("outcome"))
+        else:
+            tagged = _enforce_keys(name, _checked(name, raw[name], accepted))
+        tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{name}")
+        written[name] = spark.read.parquet(f"{out_dir}/{name}")
+        accepted[name] = written[name].filter(F.col("outcome") == "accepted").drop("outcome", "copies", "reason")
+    parts = [df.groupBy("reason").agg(F.sum("copies").alias("rows"))
+             .select(F.lit(name).alias("table_name"), "reason", "rows") for name, df in written.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

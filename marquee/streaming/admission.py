@@ -10,6 +10,7 @@ the earlier batches' ones, deciding batch by batch equals one pass over the
 whole stream, late ``requested_at`` values included: they are placed by their
 arrival, never dropped.  Admitted rows are appended to the attendance table
 and refused ones to the quarantine, exactly once per batch.
+
 """
 
 from __future__ import annotations
@@ -47,17 +48,13 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
     attendees = attendees.select("attendee_id")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        prior = read_committed(spark, f"{out_dir}/decisions", DECISIONS, before=batch_id)
+        prior = read_committed(spark, f"{out_dir}/decisions", DECISIONS, before=batch_id,
+                               subfolder="outcome=attendance")
         decided = admission.admit(batch, shows, venues, attendees,
-                                  prior_admitted=prior.filter("admitted").select("show_id", "attendee_id"))
-        attempt = new_attempt("", batch_id)
-        staged = f"{out_dir}/staged{attempt}"
-        decided.write.mode("errorifexists").parquet(staged)
-        written = spark.read.parquet(staged)
-        written.filter("admitted").select("request_id", "show_id", "attendee_id").write.mode(
-            "errorifexists").parquet(f"{out_dir}/attendance{attempt}")
-        written.filter(~F.col("admitted")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine{attempt}")
-        written.write.mode("errorifexists").parquet(f"{out_dir}/decisions{attempt}")
+                                  prior_admitted=prior.select("show_id", "attendee_id"))
+        outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
+        decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(
+            new_attempt(f"{out_dir}/decisions", batch_id))
 
     deduped = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
@@ -67,4 +64,14 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
 
 def admission_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every decided request so far (the committed batches)."""
-    return read_committed(spark, f"{out_dir}/decisions", DECISIONS)
+    return attendance_table(spark, out_dir).unionByName(quarantine_table(spark, out_dir))
+
+
+def attendance_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The admitted attendance appended so far."""
+    return read_committed(spark, f"{out_dir}/decisions", DECISIONS, subfolder="outcome=attendance")
+
+
+def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The refused requests appended so far, with their reason."""
+    return read_committed(spark, f"{out_dir}/decisions", DECISIONS, subfolder="outcome=quarantine")

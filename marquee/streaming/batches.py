@@ -44,9 +44,17 @@ def new_attempt(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
 
 
-def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Union of the committed attempts under ``root`` (of batches < ``before`` if given)."""
+def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None,
+                   subfolder: str | None = None) -> DataFrame:
+    """Union of the committed attempts under ``root`` (of batches < ``before`` if given).
+
+    ``subfolder`` reads one partition folder of each attempt; attempts that
+    wrote no rows to it are skipped.
+    """
     paths = [p for b, p in sorted(committed_attempts(spark, root).items()) if before is None or b < before]
+    if subfolder:
+        paths = [f"{p}/{subfolder}" for p in paths if _fs(spark, f"{p}/{subfolder}")[0].exists(
+            _fs(spark, f"{p}/{subfolder}")[1])]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

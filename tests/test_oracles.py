@@ -21,6 +21,9 @@ CASES = [
     (events.repeat_attendees, events.REPEAT_ATTENDEES_SQL),
     (events.show_balance, events.SHOW_BALANCE_SQL),
     (events.show_balance_as_written, events.SHOW_BALANCE_AS_WRITTEN_SQL),
+    (events.show_occupancy, events.SHOW_OCCUPANCY_SQL),
+    (events.venue_rent_cover, events.VENUE_RENT_COVER_SQL),
+    (events.artist_earnings_by_year, events.ARTIST_EARNINGS_BY_YEAR_SQL),
     (streams.attendance_admission_stream, events.ATTENDANCE_ADMISSION_SQL),
     (streams.request_rate_stream, streams.REQUEST_RATE_STREAM_SQL),
     (movies.movies_clean_load, movies.MOVIES_CLEAN_LOAD_SQL),
