@@ -199,3 +199,14 @@ def describe_paths(paths: DataFrame) -> DataFrame:
 
     steps = F.transform(F.slice(p, 1, F.greatest(n - 1, F.lit(0))), piece)
     return paths.select("path", F.array_join(steps, "").alias("text"))
+
+
+def collaborators(edges: DataFrame, focus: str) -> DataFrame:
+    """(actor, films): actors sharing at least one film with ``focus``, and how many.
+
+    Only the focus actor's films are joined back to the edges, so the work is
+    bounded by that actor's neighbourhood, not by the graph.
+    """
+    films = edges.filter(F.col("dst") == F.lit(focus)).select("src")
+    return (edges.join(films, "src", "left_semi").filter(F.col("dst") != F.lit(focus))
+            .groupBy(F.col("dst").alias("actor")).agg(F.count(F.lit(1)).alias("films")))

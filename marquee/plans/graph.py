@@ -87,6 +87,13 @@ def induced_subgraph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, o
     return gr.induced_subgraph(edges, films.unionByName(ends))
 
 
+def actor_collaborators(spark: SparkSession, tables_dir: str, focus: str = FOCUS) -> DataFrame:
+    """Actors who share a film with ``focus``, with the number of shared films."""
+    out_dir = new_run_dir(spark, "actor_collaborators")
+    _, edges = _graph(spark, tables_dir, out_dir)
+    return gr.collaborators(edges, focus)
+
+
 # The graph in SQL: film and actor vertices and the distinct film-actor edges.
 GRAPH_CTE = """
 WITH lines AS (
@@ -125,3 +132,9 @@ EXPAND_PATHS_SQL = GRAPH_CTE + """
 SELECT DISTINCT ['actor:Hamqua Lumdanul', a1.dst, a2.dst] AS path
 FROM adj a1 JOIN adj a2 ON a2.src = a1.dst WHERE a1.src = 'actor:Hamqua Lumdanul'
 """
+
+ACTOR_COLLABORATORS_SQL = GRAPH_CTE + """
+SELECT e.dst AS actor, count(*) AS films FROM edges e
+WHERE e.src IN (SELECT src FROM edges WHERE dst = 'actor:Hamqua Lumdanul') AND e.dst <> 'actor:Hamqua Lumdanul'
+GROUP BY e.dst
+"""

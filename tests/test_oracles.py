@@ -79,6 +79,7 @@ CASES = [
     (graph.actor_graph_build, graph.ACTOR_GRAPH_BUILD_SQL),
     (graph.induced_subgraph, graph.INDUCED_SUBGRAPH_SQL),
     (graph.expand_paths, graph.EXPAND_PATHS_SQL),
+    (graph.actor_collaborators, graph.ACTOR_COLLABORATORS_SQL),
 ]
 
 
