@@ -159,7 +159,7 @@ def most_versatile_actors(genre_rows: DataFrame, k: int = 5) -> DataFrame:
 
 
 def most_versatile_casts(genre_rows: DataFrame, k: int = 5) -> DataFrame:
-    """The ranking grouped by the whole cast list, as the original query groups it."""
+    """Versatility per whole cast list (order and repeats matter), not per actor."""
     pairs = (genre_rows.filter(~F.coalesce(F.array_contains("cast", UNDEFINED), F.lit(False)))
              .select("cast", F.col("genres").alias("genre")))
     sets = _genre_sets(pairs, ["cast"])
@@ -186,7 +186,7 @@ def top_actors_for_genre(genre_rows: DataFrame, genre: str, k: int = 5) -> DataF
 
 
 def top_casts_for_genre(genre_rows: DataFrame, genre: str, k: int = 5) -> DataFrame:
-    """Films of one genre per whole cast list, as the original query counts them."""
+    """Films of one genre per whole cast list (order and repeats matter), not per actor."""
     counts = (genre_rows.filter(F.col("genres") == F.lit(genre))
               .groupBy("cast").agg(F.count(F.lit(1)).alias("films")))
     return top_k(counts, k, F.col("films").desc(), F.array_join("cast", "|").asc_nulls_first())

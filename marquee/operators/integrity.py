@@ -200,7 +200,12 @@ def dense_numbers(df: DataFrame, order: list[Column], name: str = "new_id", star
     of rows in earlier partitions plus its position in its own partition.  Only
     the per-partition counts (one row per partition) are combined in one place.
     """
-    ordered = (df.orderBy(*order)
+    # Rows equal in every order column (copies) get their scan position as a
+    # last sort key, so the range partitioner can split even a huge run of
+    # copies over several tasks; copies are interchangeable, so any tie order
+    # gives a valid numbering.
+    ordered = (df.withColumn("_tie", F.monotonically_increasing_id())
+               .orderBy(*order, "_tie")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base"))
