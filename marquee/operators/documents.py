@@ -103,9 +103,16 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *df.columns)
 
 
-def year_by_count(docs: DataFrame, busiest: bool = True) -> DataFrame:
-    """The year (null is a group) with the most or fewest documents; ties to the smallest."""
+def year_by_count(docs: DataFrame, busiest: bool = True, with_ties: bool = False) -> DataFrame:
+    """The year (null is a group) with the most or fewest documents.
+
+    Ties go to the smallest year (null below every year); ``with_ties`` returns
+    every year tied at the top instead.
+    """
     counts = docs.groupBy("year").agg(F.count(F.lit(1)).alias("documents"))
+    if with_ties:
+        best = counts.agg((F.max if busiest else F.min)("documents").alias("_best"))
+        return counts.join(F.broadcast(best), F.col("documents") == F.col("_best")).drop("_best")
     n = F.col("documents").desc() if busiest else F.col("documents").asc()
     return counts.orderBy(n, F.col("year").asc_nulls_first()).limit(1)
 

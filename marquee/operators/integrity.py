@@ -268,3 +268,21 @@ def rekey_changes(table_name: str, table: DataFrame, column: str, row_key: list[
     return (table.join(mapping.withColumnRenamed("old_id", column), column)
             .select(F.lit(table_name).alias("table_name"), key_text(row_key).alias("row_key"),
                     F.col(column).alias("old_id"), "new_id"))
+
+
+def conflicts_with_existing(new: DataFrame, existing: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``new`` whose key is already held by ``existing`` (a key clash on insert)."""
+    return new.join(existing.select(*key).distinct(), key, "left_semi")
+
+
+class RuleViolation(ValueError):
+    """Raised by ``require_no_failures`` when a batch breaks a rule."""
+
+
+def require_no_failures(failures: DataFrame, what: str) -> None:
+    """Strict mode: raise before anything is written if ``failures`` holds any row.
+
+    Only the presence of one failing row reaches the driver, never the rows.
+    """
+    if not failures.isEmpty():
+        raise RuleViolation(f"{what}: the batch breaks at least one rule")

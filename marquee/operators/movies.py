@@ -108,6 +108,11 @@ def movie_urls(movies: DataFrame) -> DataFrame:
     return numbered.select(F.col("rank").alias("position"), "movie_imdb_link")
 
 
+def first_urls(movies: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` clean links in line order (1 for the first, 10 for the first ten)."""
+    return movie_urls(movies).filter(F.col("position") <= n)
+
+
 def preview(movies: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` earliest clean movies (a top-n, not a full sort)."""
     return movies.orderBy("line_no").limit(n).select("line_no", *MAIN_COLUMNS)

@@ -97,11 +97,16 @@ def attendance_by_activity(pairs: DataFrame, shows: DataFrame, activities: DataF
             .orderBy(F.col("attendees").desc(), "activity_id"))
 
 
-def shows_by_address(shows: DataFrame, venues: DataFrame) -> DataFrame:
-    """Shows per exact venue address (venues sharing one merge), most first."""
+def shows_by_address(shows: DataFrame, venues: DataFrame, collation: str | None = None) -> DataFrame:
+    """Shows per venue address (venues sharing one merge), most first.
+
+    Addresses compare exactly by default; a collation such as
+    ``UNICODE_CI_AI`` merges addresses that differ only in case or accents.
+    """
     per_venue = shows.groupBy("venue_id").agg(F.count(F.lit(1)).alias("shows"))
+    address = F.col("address") if collation is None else F.collate(F.col("address"), collation)
     return (per_venue.join(venues.select("venue_id", "address"), "venue_id")
-            .groupBy("address").agg(F.sum("shows").alias("shows"))
+            .groupBy(address.alias("address")).agg(F.sum("shows").alias("shows"))
             .orderBy(F.col("shows").desc(), "address"))
 
 

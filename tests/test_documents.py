@@ -71,3 +71,10 @@ def test_append_adds_one_row_with_missing_fields_null(spark):
     out = dc.append(docs(spark), new)
     assert out.count() == len(DOCS) + 1
     assert out.filter("_id = '99'").first().cast is None
+
+
+def test_years_with_ties(spark):
+    d = spark.createDataFrame([("1", "a", 1990, None, None), ("2", "b", 1991, None, None),
+                               ("3", "c", 1991, None, None), ("4", "d", 1990, None, None)], SCHEMAS["movie_docs"])
+    assert sorted(r.year for r in dc.year_by_count(d, True, with_ties=True).collect()) == [1990, 1991]
+    assert [r.year for r in dc.year_by_count(d, True).collect()] == [1990]

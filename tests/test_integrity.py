@@ -51,3 +51,19 @@ def test_restrict_cascade_and_rekey(spark):
     assert sorted(tuple(r) for r in mapping.collect()) == [(2, 1002), (1001, 2001)]
     moved = ig.rekey(shows.withColumn("activity_id", F.lit(2).cast("long")), "activity_id", mapping)
     assert {r.activity_id for r in moved.collect()} == {1002}
+
+
+def test_existing_keys_and_strict_mode(spark):
+    existing = spark.createDataFrame([(1, "a")], "attendee_id long, name string")
+    new = spark.createDataFrame([(1, "b"), (2, "c")], "attendee_id long, name string")
+    clash = ig.conflicts_with_existing(new, existing, ["attendee_id"]).collect()
+    assert [(r.attendee_id, r.name) for r in clash] == [(1, "b")]
+    ig.require_no_failures(ig.check_contacts(new.withColumn("phone", F.lit(None).cast("string"))
+                                             .withColumn("email", F.lit(None).cast("string")))
+                           .filter("reason IS NOT NULL"), "attendees")
+    bad = spark.createDataFrame([(3, "d", "12", None)], "attendee_id long, name string, phone string, email string")
+    try:
+        ig.require_no_failures(ig.check_contacts(bad).filter("reason IS NOT NULL"), "attendees")
+    except ig.RuleViolation:
+        return
+    raise AssertionError("strict mode must raise")

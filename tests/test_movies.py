@@ -92,3 +92,8 @@ def test_budget_totals_skip_unknowns_and_exceed_int(spark):
     line = ex.keyed_total_lines(mv.budget_totals(extract).filter(F.col("language") == "en"),
                                 ["language", "country"], "total_budget").first().value
     assert line == '["en","US"]\t2147483657'
+
+
+def test_first_urls_in_line_order(spark):
+    movies = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b")], "line_no long, movie_imdb_link string")
+    assert [tuple(r) for r in mv.first_urls(movies, 2).orderBy("position").collect()] == [(1, "a"), (2, "b")]
