@@ -93,11 +93,8 @@ def bfs_levels(spark: SparkSession, vertices: DataFrame, adj: DataFrame, focus:
     yield 0, current
     while max_depth is None or depth < max_depth:
         depth += 1
-        reached = (current.select(F.col("id").alias("src")).join(adj, "src")
-                   .select(F.col("dst").alias("id")).distinct()
-                   .join(current.select("id"), "id", "left_anti")
-                   .join(previous.select("id"), "id", "left_anti")
-                   .withColumn("distance", F.lit(depth)))
+        reached = _unseen(current.select(F.col("id").alias("src")).join(adj, "src").select(F.col("dst").alias("id")),
+                          current, previous).withColumn("distance", F.lit(depth))
         reached.write.mode("errorifexists").parquet(f"{work_dir}/level={depth}")
         nxt = spark.read.parquet(f"{work_dir}/level={depth}")
         if nxt.isEmpty():
@@ -106,6 +103,18 @@ def bfs_levels(spark: SparkSession, vertices: DataFrame, adj: DataFrame, focus:
         previous, current = current, nxt
 
 
+def _unseen(candidates: DataFrame, current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Distinct candidate ids that are in neither of the last two levels.
+
+    One aggregation by id over candidates and seen ids together replaces a
+    distinct plus two anti-joins: one shuffle, reduced map-side.
+    """
+    tagged = (candidates.select("id", F.lit(0).alias("_seen"))
+              .unionByName(current.select("id", F.lit(1).alias("_seen")))
+              .unionByName(previous.select("id", F.lit(1).alias("_seen"))))
+    return tagged.groupBy("id").agg(F.max("_seen").alias("_seen")).filter(F.col("_seen") == 0).select("id")
+
+
 def distances(spark: SparkSession, vertices: DataFrame, adj: DataFrame, focus: str, work_dir: str,
               max_depth: int | None = None) -> DataFrame:
     """(id, kind, distance) of every vertex reachable within ``max_depth`` (all if None)."""

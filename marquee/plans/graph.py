@@ -28,6 +28,13 @@ def _graph(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFram
     return spark.read.parquet(f"{out_dir}/vertices"), spark.read.parquet(f"{out_dir}/edges")
 
 
+def _searchable(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(vertices, adjacency): both directions of every edge stored once for the search."""
+    vertices, edges = _graph(spark, tables_dir, out_dir)
+    gr.adjacency(edges).write.mode("errorifexists").parquet(f"{out_dir}/adjacency")
+    return vertices, spark.read.parquet(f"{out_dir}/adjacency")
+
+
 def actor_graph_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the vertex and edge tables; return vertices with sorted neighbour ids."""
     out_dir = out_dir or new_run_dir(spark, "actor_graph_build")
@@ -38,22 +45,21 @@ def actor_graph_build(spark: SparkSession, tables_dir: str, out_dir: str | None
 def actor_distances(spark: SparkSession, tables_dir: str, focus: str = FOCUS) -> DataFrame:
     """The whole breadth-first search from ``focus``: every reachable vertex's distance."""
     out_dir = new_run_dir(spark, "actor_distances")
-    vertices, edges = _graph(spark, tables_dir, out_dir)
-    return gr.distances(spark, vertices, gr.adjacency(edges), focus, f"{out_dir}/search")
+    vertices, adj = _searchable(spark, tables_dir, out_dir)
+    return gr.distances(spark, vertices, adj, focus, f"{out_dir}/search")
 
 
 def ego_graph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EGO_DEPTH) -> DataFrame:
     out_dir = new_run_dir(spark, "ego_graph")
-    vertices, edges = _graph(spark, tables_dir, out_dir)
-    adj = gr.adjacency(edges)
+    vertices, adj = _searchable(spark, tables_dir, out_dir)
     reached = gr.distances(spark, vertices, adj, focus, f"{out_dir}/search", depth)
     return gr.ego_graph(reached, adj)
 
 
 def nodes_at_depth(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EXACT_DEPTH) -> DataFrame:
     out_dir = new_run_dir(spark, "nodes_at_depth")
-    vertices, edges = _graph(spark, tables_dir, out_dir)
-    reached = gr.distances(spark, vertices, gr.adjacency(edges), focus, f"{out_dir}/search", depth)
+    vertices, adj = _searchable(spark, tables_dir, out_dir)
+    reached = gr.distances(spark, vertices, adj, focus, f"{out_dir}/search", depth)
     return reached.filter(F.col("distance") == depth).select("id", "kind")
 
 
@@ -74,8 +80,8 @@ def describe_paths(spark: SparkSession, tables_dir: str, focus: str = FOCUS, rou
 
 def shortest_path(spark: SparkSession, tables_dir: str, a: str = FOCUS, b: str = OTHER) -> DataFrame:
     out_dir = new_run_dir(spark, "shortest_path")
-    vertices, edges = _graph(spark, tables_dir, out_dir)
-    return gr.shortest_path(spark, vertices, gr.adjacency(edges), a, b, f"{out_dir}/search")
+    vertices, adj = _searchable(spark, tables_dir, out_dir)
+    return gr.shortest_path(spark, vertices, adj, a, b, f"{out_dir}/search")
 
 
 def induced_subgraph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, other: str = OTHER) -> DataFrame:
