@@ -138,9 +138,12 @@ def _enforce_keys(name: str, rows: DataFrame) -> DataFrame:
     data = [c for c in rows.columns if c not in ("_copies", "reason")]
     passing = rows.filter(F.col("reason").isNull())
     winners = ig.keep_first(passing, key, [F.col(c) for c in data]).select(*data)
-    marked = passing.join(winners.select(*data, F.lit(True).alias("_won")), data, "left")
-    later = (marked.select(*data, F.when(F.col("_won").isNull(), F.col("_copies"))
-                           .otherwise(F.col("_copies") - 1).alias("copies"))
+    # Rows are matched to their key's winner null-safely: a null value in a
+    # column must still match itself.
+    first = winners.select(*[F.col(k).alias(f"_w_{k}") for k in key], F.struct(*data).alias("_winner"))
+    marked = passing.join(first, [passing[k].eqNullSafe(first[f"_w_{k}"]) for k in key], "left")
+    won = F.struct(*[F.col(c) for c in data]).eqNullSafe(F.col("_winner"))
+    later = (marked.select(*data, F.when(won, F.col("_copies") - 1).otherwise(F.col("_copies")).alias("copies"))
              .filter(F.col("copies") > 0).withColumn("reason", F.lit("duplicate_key")))
     failed = rows.filter(F.col("reason").isNotNull()).withColumnRenamed("_copies", "copies")
     accepted = winners.select(*data, F.lit(1).cast("bigint").alias("copies"),
