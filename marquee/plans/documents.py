@@ -49,10 +49,12 @@ def find_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_cast_with_and(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose cast holds the stray element 'and', before repair."""
     return dc.count_containing(_docs(spark, tables_dir))
 
 
 def count_empty_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with an empty cast once strays are removed, and with an empty genre list."""
     return dc.count_empty(_docs(spark, tables_dir))
 
 
@@ -69,66 +71,82 @@ def docs_delete_first(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest document year."""
     return dc.latest_year(_docs(spark, tables_dir))
 
 
 def count_recent(spark: SparkSession, tables_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Documents from the last twenty years counted back from ``as_of_year``."""
     return dc.count_recent(_docs(spark, tables_dir), as_of_year, RECENT_YEARS)
 
 
 def docs_in_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the 1960s."""
     return dc.count_in_years(_docs(spark, tables_dir), *DECADE)
 
 
 def count_multi_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(title, year) groups of the genres collection with more than three distinct genres."""
     return dc.count_multi_genre(_genres(spark, tables_dir))
 
 
 def busiest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year with the most documents; ties go to the smallest year."""
     return dc.year_by_count(_docs(spark, tables_dir), busiest=True)
 
 
 def quietest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year with the fewest documents among years present; ties go to the smallest year."""
     return dc.year_by_count(_docs(spark, tables_dir), busiest=False)
 
 
 def top_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most credited actors of the actors collection, Undefined left out."""
     return dc.top_actors(_actors(spark, tables_dir), TOP_K)
 
 
 def largest_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five (title, year) groups with the most cast entries."""
     return dc.largest_casts(_actors(spark, tables_dir), TOP_K)
 
 
 def longest_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five actors with the longest span between first and last film year."""
     return dc.longest_careers(_actors(spark, tables_dir), TOP_K)
 
 
 def top_year_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five (year, genre) pairs with the most films."""
     return dc.top_year_genres(_genres(spark, tables_dir), TOP_K)
 
 
 def most_versatile_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five actors credited in the most distinct genres, with the sorted genre set."""
     return dc.most_versatile_actors(_genres(spark, tables_dir), TOP_K)
 
 
 def most_versatile_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versatility ranking grouped by whole cast lists instead of actors."""
     return dc.most_versatile_casts(_genres(spark, tables_dir), TOP_K)
 
 
 def most_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five (title, year) groups with the most distinct genres, with the set."""
     return dc.most_genres(_genres(spark, tables_dir), TOP_K)
 
 
 def top_years_for_genre(spark: SparkSession, tables_dir: str, genre: str = GENRE_FOR_YEARS) -> DataFrame:
+    """The five years with the most films of one genre."""
     return dc.top_years_for_genre(_genres(spark, tables_dir), genre, TOP_K)
 
 
 def top_actors_for_genre(spark: SparkSession, tables_dir: str, genre: str = GENRE_FOR_ACTORS) -> DataFrame:
+    """The five actors with the most films of one genre."""
     return dc.top_actors_for_genre(_genres(spark, tables_dir), genre, TOP_K)
 
 
 def top_casts_for_genre(spark: SparkSession, tables_dir: str, genre: str = GENRE_FOR_ACTORS) -> DataFrame:
+    """Films of one genre counted per whole cast list, top five."""
     return dc.top_casts_for_genre(_genres(spark, tables_dir), genre, TOP_K)
 
 

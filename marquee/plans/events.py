@@ -63,52 +63,62 @@ def refresh_sold_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sold_out_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows whose admitted attendees exactly fill their venue."""
     t, pairs = _admitted(spark, tables_dir)
     return reports.sold_out_shows(pairs, t["shows"], t["venues"])
 
 
 def fees_by_activity_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total booking fee per activity and artist, largest first."""
     t = read_tables(spark, tables_dir, "bookings", "activities", "artists")
     return reports.fees_by_activity_artist(t["bookings"], t["activities"], t["artists"])
 
 
 def attendance_by_venue_show(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admitted attendees of every attended show, with its venue."""
     t, pairs = _admitted(spark, tables_dir)
     return reports.attendance_by_venue_show(pairs, t["shows"], t["venues"])
 
 
 def ticket_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admitted attendees times ticket price per show, largest first."""
     t, pairs = _admitted(spark, tables_dir)
     return reports.ticket_revenue(pairs, t["shows"])
 
 
 def average_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean booking fee per artist, largest first."""
     t = read_tables(spark, tables_dir, "bookings", "artists")
     return reports.average_fee(t["bookings"], t["artists"])
 
 
 def shows_without_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows with no admitted attendee."""
     t, pairs = _admitted(spark, tables_dir)
     return reports.shows_without_attendees(pairs, t["shows"])
 
 
 def busy_artists(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    """Artists booked for more than ``more_than`` distinct activities."""
     t = read_tables(spark, tables_dir, "bookings", "artists")
     return reports.busy_artists(t["bookings"], t["artists"], more_than)
 
 
 def attendance_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admitted attendances summed over the shows of each activity."""
     t, pairs = _admitted(spark, tables_dir)
     activities = read_tables(spark, tables_dir, "activities")["activities"]
     return reports.attendance_by_activity(pairs, t["shows"], activities)
 
 
 def shows_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows per exact venue address, venues sharing an address merged."""
     t = read_tables(spark, tables_dir, "shows", "venues")
     return reports.shows_by_address(t["shows"], t["venues"])
 
 
 def repeat_attendees(spark: SparkSession, tables_dir: str, more_than: int = 1) -> DataFrame:
+    """People admitted to more than ``more_than`` distinct shows."""
     t, pairs = _admitted(spark, tables_dir)
     return reports.repeat_attendees(pairs, t["attendees"], more_than)
 
@@ -126,6 +136,7 @@ def show_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def show_balance_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance as a join-then-aggregate view computes it (each side multiplied by the other)."""
     t, pairs = _admitted(spark, tables_dir)
     bookings = read_tables(spark, tables_dir, "bookings")["bookings"]
     return reports.show_balance_as_written(pairs, t["shows"], t["venues"], bookings)

@@ -50,6 +50,7 @@ def actor_distances(spark: SparkSession, tables_dir: str, focus: str = FOCUS) ->
 
 
 def ego_graph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EGO_DEPTH) -> DataFrame:
+    """Vertices within ``depth`` of ``focus`` with their neighbours inside that set."""
     out_dir = new_run_dir(spark, "ego_graph")
     vertices, adj = _searchable(spark, tables_dir, out_dir)
     reached = gr.distances(spark, vertices, adj, focus, f"{out_dir}/search", depth)
@@ -57,6 +58,7 @@ def ego_graph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: i
 
 
 def nodes_at_depth(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EXACT_DEPTH) -> DataFrame:
+    """Vertices at exactly ``depth`` from ``focus``."""
     out_dir = new_run_dir(spark, "nodes_at_depth")
     vertices, adj = _searchable(spark, tables_dir, out_dir)
     reached = gr.distances(spark, vertices, adj, focus, f"{out_dir}/search", depth)
@@ -71,14 +73,17 @@ def _walks(spark: SparkSession, tables_dir: str, focus: str, rounds: int, job: s
 
 
 def expand_paths(spark: SparkSession, tables_dir: str, focus: str = FOCUS, rounds: int = ROUNDS) -> DataFrame:
+    """Every walk of ``rounds`` steps from ``focus``, revisits allowed."""
     return _walks(spark, tables_dir, focus, rounds, "expand_paths")
 
 
 def describe_paths(spark: SparkSession, tables_dir: str, focus: str = FOCUS, rounds: int = ROUNDS) -> DataFrame:
+    """The walks of ``expand_paths`` told as sentences."""
     return gr.describe_paths(_walks(spark, tables_dir, focus, rounds, "describe_paths"))
 
 
 def shortest_path(spark: SparkSession, tables_dir: str, a: str = FOCUS, b: str = OTHER) -> DataFrame:
+    """The lexicographically smallest among the shortest paths from ``a`` to ``b``."""
     out_dir = new_run_dir(spark, "shortest_path")
     vertices, adj = _searchable(spark, tables_dir, out_dir)
     return gr.shortest_path(spark, vertices, adj, a, b, f"{out_dir}/search")

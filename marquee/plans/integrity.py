@@ -17,6 +17,7 @@ from marquee.sources.tables import EVENT_TABLES, read_table, read_tables
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the event tables breaking a column rule, each with its first failure."""
     t = read_tables(spark, tables_dir, "venues", "activities", "artists", "attendees", "shows", "bookings")
     return ig.check_columns(t)
 
@@ -38,19 +39,23 @@ def check_unique(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child rows whose foreign key has no parent row."""
     return ig.missing_references(read_tables(spark, tables_dir, *EVENT_TABLES))
 
 
 def check_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attendee row with its first failing contact rule, or null."""
     return ig.check_contacts(read_table(spark, tables_dir, "attendees"))
 
 
 def check_show_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every show with its activity's start; shows starting earlier are tagged."""
     t = read_tables(spark, tables_dir, "shows", "activities")
     return ig.check_show_dates(t["shows"], t["activities"])
 
 
 def assign_attendee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense auto-increment ids for attendee rows in load order."""
     return ig.assign_ids(read_table(spark, tables_dir, "attendees"))
 
 

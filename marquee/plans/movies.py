@@ -58,62 +58,77 @@ def budget_by_language_country(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def infer_movie_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type a typed CSV read would infer for each raw column."""
     return mv.inferred_types(_raw(spark, tables_dir), MOVIE_CSV_COLUMNS)
 
 
 def fill_missing_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten main raw columns as text with every missing value marked."""
     return mv.fill_missing(_raw(spark, tables_dir))
 
 
 def top_directors_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors tied for the most raw lines (no cleaning or deduplication)."""
     return mv.top_directors(_raw(spark, tables_dir), "lines")
 
 
 def director_titles_raw(spark: SparkSession, tables_dir: str, director: str = DIRECTOR) -> DataFrame:
+    """Raw titles of every line by one director."""
     return mv.movies_by_director(_raw(spark, tables_dir), director, ("line_no", "movie_title"))
 
 
 def movie_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines and clean movies, in one pass."""
     return mv.row_counts(_raw(spark, tables_dir))
 
 
 def distinct_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw color values, the missing one included."""
     return mv.distinct_values(_raw(spark, tables_dir), "color")
 
 
 def search_titles(spark: SparkSession, tables_dir: str, text: str = TITLE_TEXT) -> DataFrame:
+    """Raw lines whose title contains ``text``, with clean title and rounded review count."""
     return mv.search_titles(_raw(spark, tables_dir), text)
 
 
 def movies_by_director(spark: SparkSession, tables_dir: str, director: str = DIRECTOR) -> DataFrame:
+    """Title and year of every clean movie by one director."""
     return mv.movies_by_director(_clean(spark, tables_dir), director)
 
 
 def movie_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean links numbered in file order."""
     return mv.movie_urls(_clean(spark, tables_dir))
 
 
 def movie_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` clean movies in file order."""
     return mv.preview(_clean(spark, tables_dir), n)
 
 
 def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors tied for the most clean movies."""
     return mv.top_directors(_clean(spark, tables_dir), "movies")
 
 
 def movies_per_year(spark: SparkSession, tables_dir: str, lo: int = YEARS[0], hi: int = YEARS[1]) -> DataFrame:
+    """Clean movies in every year of a range, zero-filled."""
     return mv.movies_per_year(spark, _clean(spark, tables_dir), lo, hi)
 
 
 def actor_director_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean movies per lead actor and director pair."""
     return mv.collaborations(_clean(spark, tables_dir))
 
 
 def frequent_collaborators(spark: SparkSession, tables_dir: str, min_movies: int = MIN_COLLABORATIONS) -> DataFrame:
+    """Pairs with at least ``min_movies`` clean movies together."""
     return mv.frequent_collaborators(_clean(spark, tables_dir), min_movies)
 
 
 def actor_director_collaborations_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lead actor, a map from director to clean movies together."""
     return mv.collaborations_nested(_clean(spark, tables_dir))
 
 

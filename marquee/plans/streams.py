@@ -18,6 +18,7 @@ from marquee.streaming import request_rate as rr
 
 def attendance_admission_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
+    """Seat admission over attendance read as a stream; the decided requests."""
     out_dir = out_dir or new_run_dir(spark, "attendance_admission_stream")
     checkpoint = checkpoint or f"{out_dir}/checkpoint"
     t = read_tables(spark, tables_dir, "shows", "venues", "attendees")
@@ -28,6 +29,7 @@ def attendance_admission_stream(spark: SparkSession, tables_dir: str, out_dir: s
 
 def request_rate_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
+    """Requests and distinct requesters per show and hour, maintained from a stream."""
     out_dir = out_dir or new_run_dir(spark, "request_rate_stream")
     checkpoint = checkpoint or f"{out_dir}/checkpoint"
     requests = adm.request_stream(spark, tables_dir, "attendance.parquet")
