@@ -172,11 +172,14 @@ def shortest_path(spark: SparkSession, vertices: DataFrame, adj: DataFrame, a: s
     depth = 0
     while True:
         depth += 1
-        step = (current.withColumnRenamed("id", "src").join(adj, "src")
-                .select(F.col("dst").alias("id"), F.concat("path", F.array("dst")).alias("path"))
-                .join(current.select("id"), "id", "left_anti")
-                .join(previous.select("id"), "id", "left_anti")
-                .groupBy("id").agg(F.min("path").alias("path")))
+        candidates = (current.withColumnRenamed("id", "src").join(adj, "src")
+                      .select(F.col("dst").alias("id"), F.concat("path", F.array("dst")).alias("path"),
+                              F.lit(0).alias("_seen")))
+        seen = current.select("id").unionByName(previous.select("id")).select(
+            "id", F.lit(None).cast("array<string>").alias("path"), F.lit(1).alias("_seen"))
+        step = (candidates.unionByName(seen).groupBy("id")
+                .agg(F.max("_seen").alias("_seen"), F.min("path").alias("path"))
+                .filter(F.col("_seen") == 0).select("id", "path"))
         step.write.mode("errorifexists").parquet(f"{work_dir}/paths={depth}")
         nxt = spark.read.parquet(f"{work_dir}/paths={depth}")
         hit = nxt.filter(F.col("id") == F.lit(b))

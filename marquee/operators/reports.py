@@ -75,8 +75,13 @@ def average_fee(bookings: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def shows_without_attendees(pairs: DataFrame, shows: DataFrame) -> DataFrame:
-    """Shows with no admitted attendee, with their start time."""
-    return (shows.join(pairs.select("show_id"), "show_id", "left_anti")
+    """Shows with no admitted attendee, with their start time.
+
+    The pairs are reduced to one row per attended show first, so a show with a
+    huge audience is not shuffled whole into one task of the anti-join.
+    """
+    attended = attendees_per_show(pairs).select("show_id")
+    return (shows.join(attended, "show_id", "left_anti")
             .select("show_id", F.col("name").alias("show_name"), "starts_at"))
 
 
