@@ -149,3 +149,51 @@ SELECT e.dst AS actor, count(*) AS films FROM edges e
 WHERE e.src IN (SELECT src FROM edges WHERE dst = 'actor:Hamqua Lumdanul') AND e.dst <> 'actor:Hamqua Lumdanul'
 GROUP BY e.dst
 """
+
+# Breadth-first search in SQL: a recursive query keyed by vertex id, where
+# each round adds the unseen neighbours of the last round's vertices.
+_BFS_CTE = GRAPH_CTE + """
+, bfs AS (
+  SELECT * FROM (
+    WITH RECURSIVE walk(id, distance) USING KEY (id) AS (
+      SELECT DISTINCT src AS id, 0 AS distance FROM adj WHERE src = 'actor:Hamqua Lumdanul'
+      UNION
+      SELECT DISTINCT a.dst, w.distance + 1 FROM walk w JOIN adj a ON a.src = w.id
+      WHERE a.dst NOT IN (SELECT id FROM recurring.walk) AND w.distance < {limit})
+    SELECT * FROM walk))
+"""
+
+ACTOR_DISTANCES_SQL = _BFS_CTE.replace("{limit}", "1000000") + """
+SELECT id, split_part(id, ':', 1) AS kind, CAST(distance AS INTEGER) AS distance FROM bfs
+"""
+
+NODES_AT_DEPTH_SQL = _BFS_CTE.replace("{limit}", "2") + """
+SELECT id, split_part(id, ':', 1) AS kind FROM bfs WHERE distance = 2
+"""
+
+EGO_GRAPH_SQL = _BFS_CTE.replace("{limit}", "2") + """
+SELECT b.id, split_part(b.id, ':', 1) AS kind, CAST(b.distance AS INTEGER) AS distance,
+  coalesce((SELECT list_sort(list(DISTINCT a.dst)) FROM adj a
+            WHERE a.src = b.id AND a.dst IN (SELECT id FROM bfs)), []) AS neighbours
+FROM bfs b
+"""
+
+SHORTEST_PATH_SQL = GRAPH_CTE + """
+, paths AS (
+  SELECT * FROM (
+    WITH RECURSIVE walk(id, path, hops) USING KEY (id) AS (
+      SELECT DISTINCT src AS id, [src] AS path, 0 AS hops FROM adj WHERE src = 'actor:Hamqua Lumdanul'
+      UNION
+      SELECT a.dst, min(list_append(w.path, a.dst)), min(w.hops) + 1 FROM walk w JOIN adj a ON a.src = w.id
+      WHERE a.dst NOT IN (SELECT id FROM recurring.walk) GROUP BY a.dst)
+    SELECT * FROM walk)),
+hit AS (SELECT path, CAST(hops AS INTEGER) AS length FROM paths WHERE id = 'actor:Peesk Mifatri'
+        AND 'actor:Peesk Mifatri' IN (SELECT src FROM adj))
+SELECT * FROM hit
+UNION ALL SELECT CAST([] AS VARCHAR[]), CAST(NULL AS INTEGER) WHERE NOT EXISTS (SELECT 1 FROM hit)
+"""
+
+DESCRIBE_PATHS_SQL = EXPAND_PATHS_SQL.replace(
+    "SELECT DISTINCT ['actor:Hamqua Lumdanul', a1.dst, a2.dst] AS path",
+    "SELECT DISTINCT ['actor:Hamqua Lumdanul', a1.dst, a2.dst] AS path, "
+    "'Hamqua Lumdanul actuó en \"' || substr(a1.dst, 7) || '\" con ' || substr(a2.dst, 7) AS text")

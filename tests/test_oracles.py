@@ -80,6 +80,11 @@ CASES = [
     (graph.induced_subgraph, graph.INDUCED_SUBGRAPH_SQL),
     (graph.expand_paths, graph.EXPAND_PATHS_SQL),
     (graph.actor_collaborators, graph.ACTOR_COLLABORATORS_SQL),
+    (graph.actor_distances, graph.ACTOR_DISTANCES_SQL),
+    (graph.nodes_at_depth, graph.NODES_AT_DEPTH_SQL),
+    (graph.ego_graph, graph.EGO_GRAPH_SQL),
+    (graph.shortest_path, graph.SHORTEST_PATH_SQL),
+    (graph.describe_paths, graph.DESCRIBE_PATHS_SQL),
 ]
 
 
