@@ -17,7 +17,7 @@ two levels instead: arrival ids are cut into blocks of at most
 ``block_size`` ids, each (show, block) group is ranked on its own (at most
 ``block_size`` rows per task), and a running sum over the small per-block
 counts gives every block its offset.  Blocks that start after the show is
-already full are labelled without ranking.
+already full are dropped before any sorting: their requests are all refused.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 16
 
-ADMITTED = None
 UNKNOWN_SHOW = "unknown_show"
 UNKNOWN_ATTENDEE = "unknown_attendee"
 DUPLICATE = "duplicate"

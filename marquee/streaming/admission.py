@@ -8,9 +8,10 @@ admitted pairs already written, which give both the seats taken per show and
 the pairs that are already in.  Because a batch's requests all arrive after
 the earlier batches' ones, deciding batch by batch equals one pass over the
 whole stream, late ``requested_at`` values included: they are placed by their
-arrival, never dropped.  Admitted rows are appended to the attendance table
-and refused ones to the quarantine, exactly once per batch.
-
+arrival, never dropped.  Each batch is written once, split into
+``outcome=attendance`` (admitted rows, appended to the attendance table) and
+``outcome=quarantine`` (refused rows with their reason), exactly once per
+batch.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
                     out_dir: str, checkpoint: str, available_now: bool = True):
     """Start the streaming admission; returns the running ``StreamingQuery``.
 
-    ``out_dir`` receives ``decisions``, ``attendance`` and ``quarantine``;
+    ``out_dir`` receives ``decisions/batch=<id>/attempt=<uuid>/outcome=...``;
     ``checkpoint`` holds progress and deduplication state.  Restarting with
     the same two folders resumes where the last run stopped.
     """
