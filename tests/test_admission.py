@@ -3,6 +3,8 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from marquee.operators import admission
 
 
@@ -85,3 +87,22 @@ def test_rank_in_group_is_dense_across_blocks(spark):
     for g in (0, 1):
         mine = sorted((r.o, r.rank) for r in ranked if r.g == g)
         assert [rank for _, rank in mine] == list(range(1, len(mine) + 1))
+
+
+def test_hot_show_is_ranked_across_tasks(spark):
+    # A third of all requests target one show.
+    requests = [(i, 0 if i % 3 == 0 else 1 + i % 50, i) for i in range(1, 9001)]
+    capacity = {s: 2000 for s in range(51)}
+    people = set(range(1, 9001))
+    req, shows, venues, att = frames(spark, requests, capacity, people)
+    got = sorted(tuple(r) for r in admission.admit(req, shows, venues, att, block_size=128).collect())
+    assert got == walk(requests, capacity, people)
+    firsts = req.filter("show_id = 0").select("show_id", "request_id")
+    # Small test data would be coalesced into one task; keep the shuffle's own partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = admission.rank_in_group(firsts, "show_id", "request_id", block_size=128)
+        per_task = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in per_task) < firsts.count() / 2
