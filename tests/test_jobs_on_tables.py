@@ -86,7 +86,9 @@ def test_nested_collaborations_match_pair_counts(spark, small_dir):
     assert got == dict(expected)
 
 
-def test_page_titles_and_budgets_match_a_plain_scan(spark, small_dir):
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_page_titles_and_budgets_match_a_plain_scan(spark, request, tables):
+    small_dir = request.getfixturevalue(tables)
     con = duck_tables(small_dir)
     stored = dict(con.execute("SELECT page_id, html FROM film_pages").fetchall())
     fields = {r.page_id: r for r in pages.film_page_fields(spark, small_dir).collect()}
@@ -104,7 +106,9 @@ def test_page_titles_and_budgets_match_a_plain_scan(spark, small_dir):
         assert fields[page_id].budget == budget
 
 
-def test_gather_cast_lists_every_name_of_listed_pages(spark, small_dir):
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_gather_cast_lists_every_name_of_listed_pages(spark, request, tables):
+    small_dir = request.getfixturevalue(tables)
     con = duck_tables(small_dir)
     links = {r[0] for r in con.execute(movies.CLEAN_MOVIES_CTE + "SELECT DISTINCT movie_imdb_link FROM clean")
              .fetchall()}
