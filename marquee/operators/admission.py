@@ -64,7 +64,8 @@ def rank_in_group(df: DataFrame, group: str, order: str, block_size: int = DEFAU
 
 
 def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
-                 prior_admitted: DataFrame | None, block_size: int) -> tuple[DataFrame, DataFrame]:
+                 prior_admitted: DataFrame | None, block_size: int,
+                 prior_taken: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(status per requested pair, seated pairs).
 
     Validity belongs to the (show, attendee) pair, so requests are first
@@ -76,7 +77,10 @@ def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, atten
     known = attendees.select("attendee_id").distinct().withColumn("_known", F.lit(True))
     status = pairs.join(bookable_shows(shows, venues), "show_id", "left").join(known, "attendee_id", "left")
     if prior_admitted is not None:
-        taken = prior_admitted.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
+        if prior_taken is not None:
+            taken = prior_taken.select("show_id", F.col("taken").alias("_taken"))
+        else:
+            taken = prior_admitted.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
         prior_pairs = prior_admitted.select("show_id", "attendee_id").distinct().withColumn("_prior", F.lit(True))
         status = (status.join(taken, "show_id", "left").join(prior_pairs, ["show_id", "attendee_id"], "left")
                   .withColumn("_seats", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0))))
@@ -100,16 +104,18 @@ def seat(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: Da
 
 def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
           prior_admitted: DataFrame | None = None,
-          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+          block_size: int = DEFAULT_BLOCK_SIZE, prior_taken: DataFrame | None = None) -> DataFrame:
     """Decide every distinct request: (request_id, show_id, attendee_id, admitted, reason).
 
     ``requests`` needs request_id, show_id and attendee_id; rows repeated under
     one request_id are copies and are decided once.  ``prior_admitted`` holds
     (show_id, attendee_id) pairs admitted by earlier batches: their seats are
     taken and their pairs count as already admitted, so a stream can be
-    decided batch by batch with the same result as one pass.
+    decided batch by batch with the same result as one pass.  It only has to
+    hold the earlier pairs that this batch requests again; ``prior_taken``
+    (show_id, taken) then gives the seats already taken per show.
     """
-    status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size)
+    status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size, prior_taken)
     status = status.join(seated.withColumn("_seated", F.lit(True)), ["show_id", "attendee_id"], "left")
     rows = requests.select("request_id", "show_id", "attendee_id").join(status, ["show_id", "attendee_id"])
     # Copies share their pair, so this deduplication reuses the join's partitioning.

@@ -3,9 +3,11 @@
 Requests arrive in arrival (request_id) order.  Spark's own streaming
 deduplication on request_id drops a request delivered twice, across batches
 too (its state lives in the checkpoint).  Each micro-batch is then decided by
-the batch admission rule against the state left by earlier batches: the
-admitted pairs already written, which give both the seats taken per show and
-the pairs that are already in.  Because a batch's requests all arrive after
+the batch admission rule against the state left by earlier batches, which
+each batch writes next to its decisions: the seats taken per show (one row
+per show, carried forward batch by batch) and the admitted pairs, stored in
+hash buckets so that a batch reads back only the buckets of its own pairs
+rather than the whole history.  Because a batch's requests all arrive after
 the earlier batches' ones, deciding batch by batch equals one pass over the
 whole stream, late ``requested_at`` values included: they are placed by their
 arrival, never dropped.  Each batch is written once, split into
@@ -21,9 +23,18 @@ from pyspark.sql import functions as F
 
 from marquee.operators import admission
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.batches import new_attempt, read_committed
+from marquee.streaming.batches import latest_committed, new_attempt, read_committed, read_committed_buckets
 
 DECISIONS = "request_id bigint, show_id bigint, attendee_id bigint, admitted boolean, reason string"
+PAIRS = "show_id bigint, attendee_id bigint"
+TAKEN = "show_id bigint, taken bigint"
+# Admitted pairs are stored in this many hash buckets, so a batch reads back
+# only the buckets its own pairs fall into.
+PAIR_BUCKETS = 256
+
+
+def pair_bucket():
+    return F.pmod(F.xxhash64("show_id", "attendee_id"), F.lit(PAIR_BUCKETS)).cast("int").alias("bucket")
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -49,13 +60,22 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
     attendees = attendees.select("attendee_id")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        prior = read_committed(spark, f"{out_dir}/decisions", DECISIONS, before=batch_id,
-                               subfolder="outcome=attendance")
-        decided = admission.admit(batch, shows, venues, attendees,
-                                  prior_admitted=prior.select("show_id", "attendee_id"))
+        batch = batch.withColumn("bucket", pair_bucket())
+        buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
+        prior_pairs = read_committed_buckets(spark, f"{out_dir}/pairs", PAIRS, batch_id, buckets)
+        prior_taken = latest_committed(spark, f"{out_dir}/taken", TAKEN, before=batch_id)
+        decided = admission.admit(batch.drop("bucket"), shows, venues, attendees,
+                                  prior_admitted=prior_pairs.select("show_id", "attendee_id"),
+                                  prior_taken=prior_taken)
         outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
-        decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(
-            new_attempt(f"{out_dir}/decisions", batch_id))
+        decisions = new_attempt(f"{out_dir}/decisions", batch_id)
+        decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(decisions)
+        seated = spark.read.schema(DECISIONS + ", outcome string").parquet(decisions).filter("admitted")
+        seated.select("show_id", "attendee_id", pair_bucket()).write.mode("errorifexists").partitionBy(
+            "bucket").parquet(new_attempt(f"{out_dir}/pairs", batch_id))
+        counts = seated.groupBy("show_id").agg(F.count(F.lit(1)).alias("taken"))
+        (prior_taken.unionByName(counts).groupBy("show_id").agg(F.sum("taken").alias("taken"))
+         .write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/taken", batch_id)))
 
     deduped = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)

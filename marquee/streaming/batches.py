@@ -58,3 +58,30 @@ def read_committed(spark: SparkSession, root: str, schema: str, before: int | No
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_committed(spark: SparkSession, root: str, schema: str, before: int) -> DataFrame:
+    """The committed attempt of the greatest batch id below ``before`` (empty if none)."""
+    done = {b: p for b, p in committed_attempts(spark, root).items() if b < before}
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(done[max(done)])
+
+
+def read_committed_buckets(spark: SparkSession, root: str, schema: str, before: int,
+                           buckets: list[int]) -> DataFrame:
+    """Rows of the ``bucket=<k>`` folders, k in ``buckets``, of committed batches < ``before``.
+
+    One directory listing per committed batch finds the folders; only the
+    wanted buckets are read.
+    """
+    wanted = {f"bucket={b}" for b in buckets}
+    paths = []
+    for b, attempt in sorted(committed_attempts(spark, root).items()):
+        if b >= before:
+            continue
+        fs, base = _fs(spark, attempt)
+        paths += [st.getPath().toString() for st in fs.listStatus(base) if st.getPath().getName() in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
