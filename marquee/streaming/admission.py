@@ -30,7 +30,7 @@ PAIRS = "show_id bigint, attendee_id bigint"
 TAKEN = "show_id bigint, taken bigint"
 # Admitted pairs are stored in this many hash buckets, so a batch reads back
 # only the buckets its own pairs fall into.
-PAIR_BUCKETS = 256
+PAIR_BUCKETS = 64
 
 
 def pair_bucket():
@@ -60,7 +60,9 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
     attendees = attendees.select("attendee_id")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", pair_bucket())
+        # The batch feeds several actions; keep it once instead of re-running
+        # the source scan and the deduplication state step for each.
+        batch = batch.withColumn("bucket", pair_bucket()).persist()
         buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
         prior_pairs = read_committed_buckets(spark, f"{out_dir}/pairs", PAIRS, batch_id, buckets)
         prior_taken = latest_committed(spark, f"{out_dir}/taken", TAKEN, before=batch_id)
@@ -71,11 +73,13 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
         decisions = new_attempt(f"{out_dir}/decisions", batch_id)
         decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(decisions)
         seated = spark.read.schema(DECISIONS + ", outcome string").parquet(decisions).filter("admitted")
-        seated.select("show_id", "attendee_id", pair_bucket()).write.mode("errorifexists").partitionBy(
-            "bucket").parquet(new_attempt(f"{out_dir}/pairs", batch_id))
+        # One task per bucket, so each bucket folder gets one file per batch.
+        (seated.select("show_id", "attendee_id", pair_bucket()).repartition("bucket")
+         .write.mode("errorifexists").partitionBy("bucket").parquet(new_attempt(f"{out_dir}/pairs", batch_id)))
         counts = seated.groupBy("show_id").agg(F.count(F.lit(1)).alias("taken"))
         (prior_taken.unionByName(counts).groupBy("show_id").agg(F.sum("taken").alias("taken"))
          .write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/taken", batch_id)))
+        batch.unpersist()
 
     deduped = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
