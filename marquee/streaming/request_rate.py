@@ -4,9 +4,11 @@ Two of Spark's streaming deduplications do the exact counting: one on
 request_id (a request delivered twice counts once) and one on (show, hour,
 attendee) (a person counts once per show and hour).  Their outputs are
 unioned as +1 contributions to ``requests`` and ``requesters``, and each
-micro-batch appends one delta row per (show, hour) it touches.  The hourly
-table is the sum of the committed deltas, an upsert keyed on (show, hour):
-a late row simply adds to its own, older hour.  No watermark is set, so no
+micro-batch appends one delta row per (show, hour) it touches, and every few
+batches the deltas are folded into a compacted table.  The hourly table is
+the latest compaction plus the deltas after it, summed per (show, hour): an
+upsert keyed on (show, hour), where a late row simply adds to its own, older
+hour.  No watermark is set, so no
 row is ever dropped as too late; the price is deduplication state that keeps
 every request id.
 """
@@ -16,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.streaming.batches import new_attempt, read_committed
+from marquee.streaming.batches import committed_attempts, new_attempt
 
 DELTAS = "show_id bigint, hour timestamp_ntz, requests bigint, requesters bigint"
+# Batches between two compactions of the hourly deltas.
+COMPACT_EVERY = 20
 
 
 def hourly_contributions(requests: DataFrame) -> DataFrame:
@@ -32,14 +36,50 @@ def hourly_contributions(requests: DataFrame) -> DataFrame:
     return new_requests.unionByName(new_people)
 
 
-def start_request_rate(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the streaming hourly counts; returns the running ``StreamingQuery``."""
+def _summed(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("show_id", "hour").agg(F.sum("requests").cast("bigint").alias("requests"),
+                                                 F.sum("requesters").cast("bigint").alias("requesters"))
+
+
+def _current(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Hourly counts after batch ``upto`` (all committed batches if None).
+
+    The latest compaction at or below ``upto`` holds the sum of every delta
+    up to its batch; only the deltas after it are added on top.
+    """
+    compactions = {b: p for b, p in committed_attempts(spark, f"{out_dir}/compacted").items()
+                   if upto is None or b <= upto}
+    base_batch = max(compactions) if compactions else -1
+    deltas = {b: p for b, p in committed_attempts(spark, f"{out_dir}/deltas").items()
+              if b > base_batch and (upto is None or b <= upto)}
+    parts = [spark.read.schema(DELTAS).parquet(p) for _, p in sorted(deltas.items())]
+    if compactions:
+        parts.append(spark.read.schema(DELTAS).parquet(compactions[base_batch]))
+    if not parts:
+        return spark.createDataFrame([], DELTAS)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return _summed(out)
+
+
+def start_request_rate(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                       compact_every: int = COMPACT_EVERY):
+    """Start the streaming hourly counts; returns the running ``StreamingQuery``.
+
+    Every ``compact_every`` batches the deltas so far are folded into one
+    compacted table, so reading the current counts never has to combine more
+    than ``compact_every`` delta folders.
+    """
     spark = requests.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         deltas = batch.groupBy("show_id", "hour").agg(F.sum("r").cast("bigint").alias("requests"),
                                                       F.sum("p").cast("bigint").alias("requesters"))
-        deltas.write.mode("errorifexists").parquet(f"{out_dir}/deltas{new_attempt('', batch_id)}")
+        deltas.write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/deltas", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            _current(spark, out_dir, batch_id).write.mode("errorifexists").parquet(
+                new_attempt(f"{out_dir}/compacted", batch_id))
 
     writer = (hourly_contributions(requests).writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -49,6 +89,4 @@ def start_request_rate(requests: DataFrame, out_dir: str, checkpoint: str, avail
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current (show_id, hour, requests, requesters) table."""
-    deltas = read_committed(spark, f"{out_dir}/deltas", DELTAS)
-    return deltas.groupBy("show_id", "hour").agg(F.sum("requests").alias("requests"),
-                                                 F.sum("requesters").alias("requesters"))
+    return _current(spark, out_dir)

@@ -49,10 +49,14 @@ def test_request_rate_stream_counts_each_request_once(spark, odd_dir, scratch):
     os.makedirs(landing)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     land(spark, requests, landing, 0, top // 2, "a")
-    rr.start_request_rate(adm.request_stream(spark, landing, files_per_batch=1), out, ckpt).awaitTermination()
-    # Later file repeats the first half too: redelivered requests must not count again.
-    land(spark, requests, landing, 0, top, "b")
-    rr.start_request_rate(adm.request_stream(spark, landing, files_per_batch=1), out, ckpt).awaitTermination()
+    land(spark, requests, landing, top // 4, 3 * top // 4, "b")
+    rr.start_request_rate(adm.request_stream(spark, landing, files_per_batch=1), out, ckpt,
+                          compact_every=2).awaitTermination()
+    # The later file repeats everything: redelivered requests must not count again.
+    land(spark, requests, landing, 0, top, "c")
+    rr.start_request_rate(adm.request_stream(spark, landing, files_per_batch=1), out, ckpt,
+                          compact_every=2).awaitTermination()
+    assert os.path.isdir(f"{out}/compacted")
     got = rows_of(rr.hourly_counts(spark, out))
     hour = F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour")
     expected = rows_of(requests.groupBy("show_id", hour).agg(F.count_distinct("request_id").alias("requests"),
