@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from marquee.operators import documents as dc
 from marquee.sources.tables import SCHEMAS
 
+# Made-up film documents for the test.
 DOCS = [
     ("01", "A", 1990, ["and"], []),
     ("02", "B", 1990, ["x", "and", "x", "and"], ["Drama", "Action"]),

@@ -6,7 +6,7 @@ from marquee.operators import graph as gr
 from marquee.sources.tables import SCHEMAS
 
 NBSP = "\u00a0"
-# (line_no, title, score, actor 1, actor 2, actor 3)
+# Made-up movie lines for the test: (line_no, title, score, actor 1, actor 2, actor 3).
 LINES = [
     (1, "M1" + NBSP, "7.0", "A", "B", None),
     (2, "M2" + NBSP, "6.0", "B", "C", None),

@@ -10,6 +10,7 @@ NBSP = "\u00a0"
 
 
 def raw_rows(spark, rows):
+    """Made-up raw movie lines for the test, missing columns null."""
     cols = SCHEMAS["movie_rows"].fieldNames()
     full = [tuple(r.get(c) for c in cols) for r in rows]
     return spark.createDataFrame(full, SCHEMAS["movie_rows"])

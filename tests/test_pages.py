@@ -3,6 +3,7 @@
 from marquee.functions.html import page_fields
 from marquee.operators import pages as pg
 
+# A made-up film page for the test.
 FULL = """<html><head><title>Tom &amp; Jerry</title>
 <meta name="description" content="A cat &amp; a mouse">
 <script>var s = "<a class='cast-name'>Fake</a><span class='detail-value'>$9</span>";</script></head>

@@ -6,6 +6,7 @@ from marquee.operators import reports as rp
 
 
 def tables(spark):
+    """Made-up event tables for the test."""
     shows = spark.createDataFrame(
         [(38, "S38", "2024-05-01 20:00:00", Decimal("173.14"), 1, 7), (39, "S39", "2024-06-01 20:00:00", None, 2, 8),
          (40, "S40", "2025-01-01 20:00:00", Decimal("10.00"), 3, 9)],
