@@ -72,3 +72,39 @@ def test_materialize_and_read_documents(spark, small_dir, scratch):
     stored = materialize(docs, f"{scratch}/docs")
     assert rows_of(stored) == rows_of(read_documents(spark, f"{scratch}/docs"))
     assert rows_of(stored) == rows_of(docs)
+
+
+def test_movie_flow_from_csv_equals_flow_from_parquet(spark, small_dir, scratch):
+    from marquee.operators import movies as mv
+    from marquee.sources import extract as ex
+
+    table = read_table(spark, small_dir, "movie_rows")
+    table.orderBy("line_no").select(*MOVIE_CSV_COLUMNS).toPandas().to_csv(f"{scratch}/movies.csv", index=False)
+    from_csv = mv.clean_movies(cs.read_raw(spark, f"{scratch}/movies.csv"))
+    from_table = mv.clean_movies(table)
+    # The CSV numbers data lines from 2, as the table does; equal rows give equal results.
+    assert rows_of(from_csv.drop("line_no")) == rows_of(from_table.drop("line_no"))
+    ex.write_extract(from_csv, f"{scratch}/extract")
+    totals = mv.budget_totals(ex.read_extract(spark, f"{scratch}/extract"))
+    assert rows_of(totals) == rows_of(mv.budget_totals(
+        from_table.selectExpr("movie_title AS title", "coalesce(language, '-1') AS language",
+                              "coalesce(CAST(title_year AS STRING), '-1') AS year",
+                              "coalesce(country, '-1') AS country", "coalesce(CAST(budget AS STRING), '-1') AS budget")))
+
+
+def test_event_tables_load_back_from_multiline_csv(spark, small_dir, scratch):
+    from marquee.sources.tables import SCHEMAS
+
+    for name in ("venues", "activities", "shows"):
+        table = read_table(spark, small_dir, name)
+        frame = table.toPandas()
+        for field in SCHEMAS[name].fields:
+            if isinstance(field.dataType, T.BooleanType):
+                frame[field.name] = frame[field.name].map({True: "1", False: "0"})
+            elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
+                frame[field.name] = frame[field.name].astype("Int64")
+        frame.to_csv(f"{scratch}/{name}.csv", index=False, lineterminator="\r\n")
+        back = cs.load_table(spark, f"{scratch}/{name}.csv", SCHEMAS[name])
+        normal = F.regexp_replace  # quoted CRLF inside a value may come back as LF
+        cols = [normal(F.col(c), "\r\n", "\n").alias(c) if t == "string" else F.col(c) for c, t in table.dtypes]
+        assert rows_of(back.select(*cols)) == rows_of(table.select(*cols))
