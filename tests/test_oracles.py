@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import documents, events, graph, integrity, movies, streams
+from marquee.plans import documents, events, graph, integrity, movies, pages, streams
 from tests.helpers import duck_tables, rows_of, sql_rows
 
 CASES = [
@@ -85,6 +85,8 @@ CASES = [
     (graph.ego_graph, graph.EGO_GRAPH_SQL),
     (graph.shortest_path, graph.SHORTEST_PATH_SQL),
     (graph.describe_paths, graph.DESCRIBE_PATHS_SQL),
+    (pages.film_page_fields, pages.FILM_PAGE_FIELDS_SQL),
+    (pages.gather_cast, pages.GATHER_CAST_SQL),
 ]
 
 
