@@ -20,7 +20,10 @@ def build_session(master: str = "local[*]", app_name: str = "marquee",
 
     Adaptive execution stays on so that shuffle partitions are coalesced,
     skewed join partitions are split and small join sides are turned into
-    broadcasts from runtime sizes rather than guesses.
+    broadcasts from runtime sizes rather than guesses.  Streaming state
+    (the request deduplication of the admission stream keeps every request
+    id) lives in RocksDB, which spills to local disk and checkpoints only the
+    changes of each batch, instead of in executor memory.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -29,6 +32,9 @@ def build_session(master: str = "local[*]", app_name: str = "marquee",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
