@@ -39,28 +39,43 @@ def bookable_shows(shows: DataFrame, venues: DataFrame) -> DataFrame:
     return shows.select("show_id", "venue_id").join(seats, "venue_id").select("show_id", "capacity")
 
 
-def rank_in_group(df: DataFrame, group: str, order: str, block_size: int = DEFAULT_BLOCK_SIZE,
-                  limit: str | None = None) -> DataFrame:
+def rank_in_group(df: DataFrame, group: str, order: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Add ``rank``: 1-based position of each row within ``group`` by ``order``.
 
     ``order`` must be a unique integer per row of a group.  No task ever holds
     more than ``block_size`` rows of one group, however large the group is.
-    When ``limit`` names a column of ``df`` (constant per group), only rows
-    with ``rank <= limit`` are returned, and blocks that start past the limit
-    are dropped before any sorting.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
     per_block = blocked.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = blocked.join(offsets, [group, "_block"])
-    if limit is not None:
-        joined = joined.filter(F.col("_offset") < F.col(limit))
     w = Window.partitionBy(group, "_block").orderBy(order)
-    ranked = joined.withColumn("rank", F.col("_offset") + F.row_number().over(w)).drop("_block", "_offset")
-    if limit is not None:
-        ranked = ranked.filter(F.col("rank") <= F.col(limit))
-    return ranked
+    return joined.withColumn("rank", F.col("_offset") + F.row_number().over(w)).drop("_block", "_offset")
+
+
+def first_in_group(df: DataFrame, group: str, order: str, limit: str,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The rows of ``df`` among the first ``limit`` of their ``group`` by ``order``.
+
+    Ranks as ``rank_in_group`` does, but blocks that start past the limit are
+    dropped by their offsets before the rows are shuffled into blocks and
+    sorted, so a show that is far oversubscribed only sorts the blocks that
+    can still take a seat.  ``limit`` names a column constant per group;
+    ``order`` must be a unique integer per row of a group.  Blocks that end
+    within the limit are still ranked: telling them apart would need a second
+    shuffle of the candidates, which costs more than sorting a bounded block.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
+    per_block = blocked.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                     F.max(limit).alias("_limit"))
+    before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .filter(F.col("_offset") < F.col("_limit")).select(group, "_block", "_offset"))
+    joined = blocked.join(offsets, [group, "_block"])
+    w = Window.partitionBy(group, "_block").orderBy(order)
+    return (joined.withColumn("_rank", F.col("_offset") + F.row_number().over(w))
+            .filter(F.col("_rank") <= F.col(limit)).drop("_block", "_offset", "_rank"))
 
 
 def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
@@ -87,9 +102,9 @@ def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, atten
     else:
         status = status.withColumn("_prior", F.lit(None).cast("boolean")).withColumn("_seats", F.col("capacity"))
     candidates = status.filter(F.col("capacity").isNotNull() & F.col("_known").isNotNull() & F.col("_prior").isNull())
-    ranked = rank_in_group(candidates.select("show_id", "attendee_id", F.col("_first").alias("request_id"), "_seats"),
-                           "show_id", "request_id", block_size, limit="_seats")
-    return status, ranked.select("show_id", "attendee_id")
+    seated = first_in_group(candidates.select("show_id", "attendee_id", F.col("_first").alias("request_id"), "_seats"),
+                            "show_id", "request_id", "_seats", block_size)
+    return status, seated.select("show_id", "attendee_id")
 
 
 def seat(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,

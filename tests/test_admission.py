@@ -106,3 +106,17 @@ def test_hot_show_is_ranked_across_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r["count"] for r in per_task) < firsts.count() / 2
+
+
+def test_first_in_group_keeps_the_ranked_prefix(spark):
+    # Groups of different sizes, orders with gaps, and limits below zero, on
+    # block edges, inside a block and past the group's size.
+    limits = {0: -1, 1: 0, 2: 16, 3: 17, 4: 31, 5: 1000, 6: 48}
+    rows = [(g, g * 1000 + i * (1 + g % 3), limits[g]) for g in limits for i in range(20 + 7 * g)]
+    df = spark.createDataFrame(rows, "g long, o long, lim long")
+    got = sorted((r.g, r.o) for r in admission.first_in_group(df, "g", "o", "lim", block_size=16).collect())
+    expected = []
+    for g, lim in limits.items():
+        mine = sorted(o for gg, o, _ in rows if gg == g)
+        expected += [(g, o) for o in mine[:max(lim, 0)]]
+    assert got == sorted(expected)
