@@ -7,6 +7,8 @@ folder, never over the tables being read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,9 +159,24 @@ def _enforce_keys(name: str, rows: DataFrame) -> DataFrame:
             .unionByName(failed.unionByName(later).withColumn("outcome", F.lit("quarantine"))))
 
 
+def _load_parents(name: str) -> set[str]:
+    """Tables that must be loaded before ``name``: its references, the
+    activities for the show-date rule, and the seat inputs of attendance."""
+    parents = {parent for child, _, parent, _ in ig.REFERENCES if child == name}
+    if name == "shows":
+        parents.add("activities")
+    if name == "attendance":
+        parents |= {"shows", "venues", "attendees"}
+    return parents
+
+
 def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the seven event tables parents first and enforce every rule.
 
+    Tables without an unloaded parent are loaded together (venues,
+    activities, artists and attendees, then shows and bookings, then
+    attendance).
+
     Per table, in load order: column rules (and contact rules for attendees),
     references to the *accepted* parent rows, the date rule for shows, then
     the primary key (the first row per key wins).  Attendance requests then go
@@ -173,7 +190,8 @@ def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     raw = read_tables(spark, tables_dir, *EVENT_TABLES)
     accepted: dict[str, DataFrame] = {}
     written: dict[str, DataFrame] = {}
-    for name in EVENT_TABLES:
+
+    def load(name: str) -> DataFrame:
         if name == "attendance":
             decided = admission.admit(raw["attendance"], accepted["shows"], accepted["venues"], accepted["attendees"])
             tagged = decided.select("request_id", "show_id", "attendee_id", F.lit(1).cast("bigint").alias("copies"),
@@ -182,8 +200,21 @@ def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None
         else:
             tagged = _enforce_keys(name, _checked(name, raw[name], accepted))
         tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
-        accepted[name] = written[name].filter(F.col("outcome") == "accepted").drop("outcome", "copies", "reason")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    # Tables whose parents are all loaded are written together, as concurrent
+    # Spark jobs: the small parent tables share the cluster instead of queueing.
+    pending = list(EVENT_TABLES)
+    with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+        while pending:
+            wave = [name for name in pending if _load_parents(name) <= set(accepted)]
+            if not wave:
+                raise ValueError(f"tables {pending} wait on parents that are never loaded")
+            # Every job of the wave finishes before the next wave sees its tables.
+            for name, df in list(zip(wave, pool.map(load, wave))):
+                written[name] = df
+                accepted[name] = df.filter(F.col("outcome") == "accepted").drop("outcome", "copies", "reason")
+            pending = [name for name in pending if name not in wave]
     parts = [df.groupBy("reason").agg(F.sum("copies").alias("rows"))
              .select(F.lit(name).alias("table_name"), "reason", "rows") for name, df in written.items()]
     out = parts[0]
