@@ -132,9 +132,12 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     """
     status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size, prior_taken)
     status = status.join(seated.withColumn("_seated", F.lit(True)), ["show_id", "attendee_id"], "left")
-    rows = requests.select("request_id", "show_id", "attendee_id").join(status, ["show_id", "attendee_id"])
-    # Copies share their pair, so this deduplication reuses the join's partitioning.
-    rows = rows.dropDuplicates(["show_id", "attendee_id", "request_id"])
+    # Copies go first, in an aggregation keyed by the whole request: a pair
+    # requested very many times spreads over tasks by request id, and the join
+    # back to the pair status stays free to be split by skew-join handling
+    # (an aggregation after the join would pin a hot pair to one task).
+    distinct_requests = requests.select("request_id", "show_id", "attendee_id").distinct()
+    rows = distinct_requests.join(status, ["show_id", "attendee_id"])
     reason = (F.when(F.col("capacity").isNull(), F.lit(UNKNOWN_SHOW))
               .when(F.col("_known").isNull(), F.lit(UNKNOWN_ATTENDEE))
               .when(F.col("_prior").isNotNull(), F.lit(DUPLICATE))

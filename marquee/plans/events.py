@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import admission, reports
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, run_together
 from marquee.sources.tables import read_tables
 from marquee.sources.views import register_views
 
@@ -26,7 +26,8 @@ def run_attendance_admission(spark: SparkSession, tables_dir: str, out_dir: str
     Writes, below ``out_dir``: ``decisions`` (every distinct request with its
     verdict, split into ``outcome=attendance`` and ``outcome=quarantine`` in
     one pass), ``attendance`` (the admitted pairs) and ``sold_out`` (each
-    show's flag), the last two derived from the written decisions.
+    show's flag), the last two derived from the written decisions as two
+    concurrent jobs.
     """
     out_dir = out_dir or new_run_dir(spark, "attendance_admission")
     t = read_tables(spark, tables_dir, "attendance", "shows", "venues", "attendees")
@@ -35,9 +36,9 @@ def run_attendance_admission(spark: SparkSession, tables_dir: str, out_dir: str
     decisions.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/decisions")
     written = spark.read.parquet(f"{out_dir}/decisions").drop("outcome")
     pairs = spark.read.parquet(f"{out_dir}/decisions/outcome=attendance").select("show_id", "attendee_id")
-    pairs.write.mode("errorifexists").parquet(f"{out_dir}/attendance")
-    flags = admission.sold_out_flags(spark.read.parquet(f"{out_dir}/attendance"), t["shows"], t["venues"])
-    flags.write.mode("errorifexists").parquet(f"{out_dir}/sold_out")
+    flags = admission.sold_out_flags(pairs, t["shows"], t["venues"])
+    run_together(lambda: pairs.write.mode("errorifexists").parquet(f"{out_dir}/attendance"),
+                 lambda: flags.write.mode("errorifexists").parquet(f"{out_dir}/sold_out"))
     return written
 
 

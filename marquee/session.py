@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     table that another run (or a reader) may still be using.
     """
     return f"{checkpoint_dir(spark).rstrip('/')}/marquee-runs/{job}/{uuid.uuid4().hex}"
+
+
+def run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions as concurrent jobs; their results in order.
+
+    Writes that only read tables already written need not queue behind each
+    other: submitted together, their tasks share the executors.  The first
+    failure is raised once every action has ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+    return [f.result() for f in futures]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import admission
+from marquee.session import run_together
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.batches import latest_committed, new_attempt, read_committed, read_committed_buckets
 
@@ -72,14 +73,16 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
         outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
         decisions = new_attempt(f"{out_dir}/decisions", batch_id)
         decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(decisions)
+        batch.unpersist()
         seated = spark.read.schema(DECISIONS + ", outcome string").parquet(decisions).filter("admitted")
         # One task per bucket, so each bucket folder gets one file per batch.
-        (seated.select("show_id", "attendee_id", pair_bucket()).repartition("bucket")
-         .write.mode("errorifexists").partitionBy("bucket").parquet(new_attempt(f"{out_dir}/pairs", batch_id)))
+        pairs = seated.select("show_id", "attendee_id", pair_bucket()).repartition("bucket")
         counts = seated.groupBy("show_id").agg(F.count(F.lit(1)).alias("taken"))
-        (prior_taken.unionByName(counts).groupBy("show_id").agg(F.sum("taken").alias("taken"))
-         .write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/taken", batch_id)))
-        batch.unpersist()
+        taken = prior_taken.unionByName(counts).groupBy("show_id").agg(F.sum("taken").alias("taken"))
+        # Both read only the written decisions, so they run as concurrent jobs.
+        run_together(lambda: pairs.write.mode("errorifexists").partitionBy("bucket")
+                     .parquet(new_attempt(f"{out_dir}/pairs", batch_id)),
+                     lambda: taken.write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/taken", batch_id)))
 
     deduped = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
