@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from marquee.operators import admission
 from marquee.session import run_together
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.batches import latest_committed, new_attempt, read_committed, read_committed_buckets
+from marquee.streaming.batches import (bucket_paths, latest_attempt, latest_committed, new_attempt, read_committed,
+                                      read_committed_buckets)
 
 DECISIONS = "request_id bigint, show_id bigint, attendee_id bigint, admitted boolean, reason string"
 PAIRS = "show_id bigint, attendee_id bigint"
@@ -32,6 +33,8 @@ TAKEN = "show_id bigint, taken bigint"
 # Admitted pairs are stored in this many hash buckets, so a batch reads back
 # only the buckets its own pairs fall into.
 PAIR_BUCKETS = 64
+# Batches between two compactions of the admitted pairs.
+COMPACT_EVERY = 20
 
 
 def pair_bucket():
@@ -47,13 +50,36 @@ def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
     return reader.parquet(source_dir)
 
 
+def prior_pairs(spark: SparkSession, out_dir: str, batch_id: int, buckets: list[int]) -> DataFrame:
+    """Pairs admitted before ``batch_id`` that fall into ``buckets``.
+
+    The latest compaction below the batch holds every pair up to its own
+    batch; only the per-batch folders after it are added, so a batch reads at
+    most ``COMPACT_EVERY`` batch folders however long the stream has run.
+    """
+    base = latest_attempt(spark, f"{out_dir}/pairs_compacted", before=batch_id)
+    base_batch = base[0] if base else -1
+    recent = read_committed_buckets(spark, f"{out_dir}/pairs", PAIRS, batch_id, buckets, after=base_batch)
+    paths = bucket_paths(spark, base[1], buckets) if base else []
+    return recent.unionByName(spark.read.schema(PAIRS).parquet(*paths)) if paths else recent
+
+
+def _compact_pairs(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Fold every pair admitted up to ``batch_id`` into one bucketed table."""
+    everything = prior_pairs(spark, out_dir, batch_id + 1, list(range(PAIR_BUCKETS)))
+    (everything.select("show_id", "attendee_id", pair_bucket()).repartition("bucket")
+     .write.mode("errorifexists").partitionBy("bucket").parquet(new_attempt(f"{out_dir}/pairs_compacted", batch_id)))
+
+
 def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
-                    out_dir: str, checkpoint: str, available_now: bool = True):
+                    out_dir: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the streaming admission; returns the running ``StreamingQuery``.
 
     ``out_dir`` receives ``decisions/batch=<id>/attempt=<uuid>/outcome=...``;
     ``checkpoint`` holds progress and deduplication state.  Restarting with
-    the same two folders resumes where the last run stopped.
+    the same two folders resumes where the last run stopped.  Every
+    ``compact_every`` batches the admitted pairs so far are folded into one
+    bucketed table.
     """
     spark = requests.sparkSession
     shows = shows.select("show_id", "venue_id")
@@ -65,10 +91,10 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
         # the source scan and the deduplication state step for each.
         batch = batch.withColumn("bucket", pair_bucket()).persist()
         buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
-        prior_pairs = read_committed_buckets(spark, f"{out_dir}/pairs", PAIRS, batch_id, buckets)
+        earlier = prior_pairs(spark, out_dir, batch_id, buckets)
         prior_taken = latest_committed(spark, f"{out_dir}/taken", TAKEN, before=batch_id)
         decided = admission.admit(batch.drop("bucket"), shows, venues, attendees,
-                                  prior_admitted=prior_pairs.select("show_id", "attendee_id"),
+                                  prior_admitted=earlier.select("show_id", "attendee_id"),
                                   prior_taken=prior_taken)
         outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
         decisions = new_attempt(f"{out_dir}/decisions", batch_id)
@@ -83,6 +109,8 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
         run_together(lambda: pairs.write.mode("errorifexists").partitionBy("bucket")
                      .parquet(new_attempt(f"{out_dir}/pairs", batch_id)),
                      lambda: taken.write.mode("errorifexists").parquet(new_attempt(f"{out_dir}/taken", batch_id)))
+        if (batch_id + 1) % compact_every == 0:
+            _compact_pairs(spark, out_dir, batch_id)
 
     deduped = requests.select("request_id", "show_id", "attendee_id").dropDuplicates(["request_id"])
     writer = deduped.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)

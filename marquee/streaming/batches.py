@@ -22,21 +22,37 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """batch id -> path of its first committed attempt, for every batch under ``root``."""
+def _batch_folders(spark: SparkSession, root: str) -> dict[int, object]:
+    """batch id -> folder status of every ``batch=<id>`` folder under ``root``."""
     fs, base = _fs(spark, root)
     if not fs.exists(base):
         return {}
+    return {int(st.getPath().getName().split("=", 1)[1]): st for st in fs.listStatus(base)
+            if st.getPath().getName().startswith("batch=")}
+
+
+def _first_committed(spark: SparkSession, batch_folder) -> str | None:
+    fs, _ = _fs(spark, batch_folder.getPath().toString())
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch_folder.getPath())
+                      if a.getPath().getName().startswith("attempt="))
+    done = [a for a in attempts if fs.exists(_fs(spark, f"{a}/_SUCCESS")[1])]
+    return done[0] if done else None
+
+
+def committed_attempts(spark: SparkSession, root: str, after: int = -1,
+                       before: int | None = None) -> dict[int, str]:
+    """batch id -> path of its first committed attempt, for batches after ``after``
+    (and below ``before`` if given) under ``root``.
+
+    Only the batch folders in that range are opened.
+    """
     found: dict[int, str] = {}
-    for batch in fs.listStatus(base):
-        name = batch.getPath().getName()
-        if not name.startswith("batch="):
+    for b, folder in _batch_folders(spark, root).items():
+        if b <= after or (before is not None and b >= before):
             continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                          if a.getPath().getName().startswith("attempt="))
-        done = [a for a in attempts if fs.exists(_fs(spark, f"{a}/_SUCCESS")[1])]
-        if done:
-            found[int(name.split("=", 1)[1])] = done[0]
+        attempt = _first_committed(spark, folder)
+        if attempt:
+            found[b] = attempt
     return found
 
 
@@ -60,28 +76,47 @@ def read_committed(spark: SparkSession, root: str, schema: str, before: int | No
     return spark.read.schema(schema).parquet(*paths)
 
 
+def latest_attempt(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """(batch id, path) of the committed attempt of the greatest batch id below
+    ``before`` (any if None), or None.
+
+    Batch folders are opened from the newest down, stopping at the first
+    committed one.
+    """
+    folders = _batch_folders(spark, root)
+    for b in sorted((b for b in folders if before is None or b < before), reverse=True):
+        attempt = _first_committed(spark, folders[b])
+        if attempt:
+            return b, attempt
+    return None
+
+
 def latest_committed(spark: SparkSession, root: str, schema: str, before: int) -> DataFrame:
     """The committed attempt of the greatest batch id below ``before`` (empty if none)."""
-    done = {b: p for b, p in committed_attempts(spark, root).items() if b < before}
-    if not done:
+    found = latest_attempt(spark, root, before)
+    if found is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(done[max(done)])
+    return spark.read.schema(schema).parquet(found[1])
+
+
+def bucket_paths(spark: SparkSession, attempt: str, buckets: list[int]) -> list[str]:
+    """The ``bucket=<k>`` folders of one attempt, k in ``buckets``, that exist."""
+    wanted = {f"bucket={b}" for b in buckets}
+    fs, base = _fs(spark, attempt)
+    return [st.getPath().toString() for st in fs.listStatus(base) if st.getPath().getName() in wanted]
 
 
 def read_committed_buckets(spark: SparkSession, root: str, schema: str, before: int,
-                           buckets: list[int]) -> DataFrame:
-    """Rows of the ``bucket=<k>`` folders, k in ``buckets``, of committed batches < ``before``.
+                           buckets: list[int], after: int = -1) -> DataFrame:
+    """Rows of the ``bucket=<k>`` folders, k in ``buckets``, of committed batches
+    after ``after`` and below ``before``.
 
     One directory listing per committed batch finds the folders; only the
     wanted buckets are read.
     """
-    wanted = {f"bucket={b}" for b in buckets}
     paths = []
-    for b, attempt in sorted(committed_attempts(spark, root).items()):
-        if b >= before:
-            continue
-        fs, base = _fs(spark, attempt)
-        paths += [st.getPath().toString() for st in fs.listStatus(base) if st.getPath().getName() in wanted]
+    for _, attempt in sorted(committed_attempts(spark, root, after=after, before=before).items()):
+        paths += bucket_paths(spark, attempt, buckets)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

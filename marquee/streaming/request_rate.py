@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.streaming.batches import committed_attempts, new_attempt
+from marquee.streaming.batches import committed_attempts, latest_attempt, new_attempt
 
 DELTAS = "show_id bigint, hour timestamp_ntz, requests bigint, requesters bigint"
 # Batches between two compactions of the hourly deltas.
@@ -47,14 +47,13 @@ def _current(spark: SparkSession, out_dir: str, upto: int | None = None) -> Data
     The latest compaction at or below ``upto`` holds the sum of every delta
     up to its batch; only the deltas after it are added on top.
     """
-    compactions = {b: p for b, p in committed_attempts(spark, f"{out_dir}/compacted").items()
-                   if upto is None or b <= upto}
-    base_batch = max(compactions) if compactions else -1
-    deltas = {b: p for b, p in committed_attempts(spark, f"{out_dir}/deltas").items()
-              if b > base_batch and (upto is None or b <= upto)}
+    before = None if upto is None else upto + 1
+    base = latest_attempt(spark, f"{out_dir}/compacted", before)
+    base_batch = base[0] if base else -1
+    deltas = committed_attempts(spark, f"{out_dir}/deltas", after=base_batch, before=before)
     parts = [spark.read.schema(DELTAS).parquet(p) for _, p in sorted(deltas.items())]
-    if compactions:
-        parts.append(spark.read.schema(DELTAS).parquet(compactions[base_batch]))
+    if base:
+        parts.append(spark.read.schema(DELTAS).parquet(base[1]))
     if not parts:
         return spark.createDataFrame([], DELTAS)
     out = parts[0]

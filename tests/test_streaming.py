@@ -62,3 +62,27 @@ def test_request_rate_stream_counts_each_request_once(spark, odd_dir, scratch):
     expected = rows_of(requests.groupBy("show_id", hour).agg(F.count_distinct("request_id").alias("requests"),
                                                              F.count_distinct("attendee_id").alias("requesters")))
     assert got == expected
+
+
+def test_admission_stream_with_compacted_pairs_equals_batch(spark, odd_dir, scratch):
+    t = read_tables(spark, odd_dir, "attendance", "shows", "venues", "attendees")
+    requests = t["attendance"]
+    top = requests.agg(F.max("request_id")).first()[0] + 1
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    cuts = [0, top // 4, top // 2, 3 * top // 4, top]
+    for name, lo, hi in zip("abc", cuts, cuts[1:]):
+        land(spark, requests, landing, lo, hi, name)
+    adm.start_admission(adm.request_stream(spark, landing, files_per_batch=1), t["shows"], t["venues"],
+                        t["attendees"], out, ckpt, compact_every=2).awaitTermination()
+    # A redelivery of the first half lands next to the last slice; the run
+    # resumes and reads pairs from the compaction plus the batches after it.
+    land(spark, requests, landing, cuts[0], cuts[2], "d")
+    land(spark, requests, landing, cuts[3], cuts[4], "e")
+    adm.start_admission(adm.request_stream(spark, landing, files_per_batch=1), t["shows"], t["venues"],
+                        t["attendees"], out, ckpt, compact_every=2).awaitTermination()
+    assert sorted(os.listdir(f"{out}/pairs_compacted")) == ["batch=1", "batch=3"]
+    got = rows_of(adm.admission_result(spark, out))
+    expected = rows_of(admission.admit(requests, t["shows"], t["venues"], t["attendees"]))
+    assert got == expected
