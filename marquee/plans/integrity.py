@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import admission
 from marquee.operators import integrity as ig
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, run_together
 from marquee.sources.tables import EVENT_TABLES, read_table, read_tables
 
 
@@ -33,10 +33,14 @@ def check_unique(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_dir(spark, "check_unique")
     t = read_tables(spark, tables_dir, "attendees", "bookings", "attendance", "venues", "shows")
     report = ig.check_unique(t)
-    for name, df in t.items():
-        key = ig.PRIMARY_KEYS[name]
+
+    def write_first(name: str, df: DataFrame):
         order = [F.col("request_id")] if name == "attendance" else [F.col(c) for c in df.columns]
-        ig.keep_first(df, key, order).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        return lambda: ig.keep_first(df, ig.PRIMARY_KEYS[name], order).write.mode("errorifexists").parquet(
+            f"{out_dir}/{name}")
+
+    # The five tables are independent: their writes run as concurrent jobs.
+    run_together(*[write_first(name, df) for name, df in t.items()])
     return report
 
 
@@ -104,8 +108,9 @@ def rekey_activities(spark: SparkSession, tables_dir: str, out_dir: str | None =
     mapping = ig.key_mapping(t["activities"], "activity_id", F.col("activity_id") + F.lit(offset))
     mapping.write.mode("errorifexists").parquet(f"{out_dir}/mapping")
     mapping = spark.read.parquet(f"{out_dir}/mapping")
-    for name in ("activities", "shows", "bookings"):
-        ig.rekey(t[name], "activity_id", mapping).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    # The three rekeyed tables only read the written mapping: concurrent jobs.
+    run_together(*[lambda name=name: ig.rekey(t[name], "activity_id", mapping).write.mode("errorifexists")
+                   .parquet(f"{out_dir}/{name}") for name in ("activities", "shows", "bookings")])
     changes = [ig.rekey_changes("activities", t["activities"], "activity_id", ["activity_id"], mapping),
                ig.rekey_changes("shows", t["shows"], "activity_id", ["show_id"], mapping),
                ig.rekey_changes("bookings", t["bookings"], "activity_id", ["activity_id", "artist_id"], mapping)]
