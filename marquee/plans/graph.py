@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import graph as gr
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, run_together
 from marquee.sources.tables import read_table
 
 FOCUS = "actor:Hamqua Lumdanul"
@@ -23,16 +23,21 @@ ROUNDS = 2
 
 def _graph(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     vertices, edges = gr.build_graph(read_table(spark, tables_dir, "movie_rows"))
-    vertices.write.mode("errorifexists").parquet(f"{out_dir}/vertices")
-    edges.write.mode("errorifexists").parquet(f"{out_dir}/edges")
+    run_together(lambda: vertices.write.mode("errorifexists").parquet(f"{out_dir}/vertices"),
+                 lambda: edges.write.mode("errorifexists").parquet(f"{out_dir}/edges"))
     return spark.read.parquet(f"{out_dir}/vertices"), spark.read.parquet(f"{out_dir}/edges")
 
 
 def _searchable(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(vertices, adjacency): both directions of every edge stored once for the search."""
-    vertices, edges = _graph(spark, tables_dir, out_dir)
-    gr.adjacency(edges).write.mode("errorifexists").parquet(f"{out_dir}/adjacency")
-    return vertices, spark.read.parquet(f"{out_dir}/adjacency")
+    """(vertices, adjacency): both directions of every edge stored once for the search.
+
+    The two are written by concurrent jobs straight from the movie rows; the
+    undirected edge table itself is not needed by a search.
+    """
+    vertices, edges = gr.build_graph(read_table(spark, tables_dir, "movie_rows"))
+    run_together(lambda: vertices.write.mode("errorifexists").parquet(f"{out_dir}/vertices"),
+                 lambda: gr.adjacency(edges).write.mode("errorifexists").parquet(f"{out_dir}/adjacency"))
+    return spark.read.parquet(f"{out_dir}/vertices"), spark.read.parquet(f"{out_dir}/adjacency")
 
 
 def actor_graph_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
