@@ -91,8 +91,8 @@ def delete_attendees_cascade(spark: SparkSession, tables_dir: str, out_dir: str
     t = read_tables(spark, tables_dir, "attendees", "attendance")
     bad = ig.check_contacts(t["attendees"]).filter(F.col("reason").isNotNull()).select("attendee_id")
     report, people, attendance = ig.cascade_delete(bad, t["attendees"], t["attendance"], "attendee_id")
-    people.write.mode("errorifexists").parquet(f"{out_dir}/attendees")
-    attendance.write.mode("errorifexists").parquet(f"{out_dir}/attendance")
+    run_together(lambda: people.write.mode("errorifexists").parquet(f"{out_dir}/attendees"),
+                 lambda: attendance.write.mode("errorifexists").parquet(f"{out_dir}/attendance"))
     return report.select("attendee_id", F.col("parent_rows").alias("attendee_rows"),
                          F.col("child_rows").alias("attendance_rows"))
 
