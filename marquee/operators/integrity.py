@@ -67,7 +67,7 @@ REFERENCES = [
     ("bookings", "artist_id", "artists", "artist_id"),
 ]
 
-# How a child row is named in reference reports.
+# How a child row is named in the foreign-key check reports.
 CHILD_KEYS: dict[str, list[str]] = {"shows": ["show_id"], "attendance": ["request_id"],
                                     "bookings": ["activity_id", "artist_id"]}
 
