@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-_SPACES = np.zeros(256, dtype=bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 # Odd multiplier of the word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -59,8 +59,19 @@ class Words:
 
     start: np.ndarray
     end: np.ndarray
-    hash: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.hash = self.hash_between(self.start, self.end)
+
+    def hash_between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each start to each end."""
+        return mix((self.sums[end] - self.sums[start]) * _powers(_INVERSE, len(self.sums))[start])
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word, or of the whole word if it is shorter."""
+        return self.hash_between(self.start, np.minimum(self.start + size, self.end))
 
     @property
     def count(self) -> np.ndarray:
@@ -94,7 +105,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _KEPT_POWERS: dict[int, np.ndarray] = {}
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACES, lower: bool = False) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES, lower: bool = False) -> Words:
     """Words of the rows that ``offsets`` cut from ``data``.
 
     ``breaks[b]`` tells whether byte b separates words.  With ``lower``, A-Z
@@ -116,8 +127,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPAC
     values = _BYTE_VALUES[_LOWER_A_TO_Z] if lower else _BYTE_VALUES
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(values[data] * _powers(_BASE, n), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, n + 1)[start])
-    return Words(start, end, hashes, np.searchsorted(start, offsets))
+    return Words(start, end, np.searchsorted(start, offsets), sums)
+
+
+def characters_before(data: np.ndarray) -> np.ndarray:
+    """Code points before each byte position, one more position than bytes."""
+    before = np.zeros(len(data) + 1, dtype=np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=before[1:])
+    return before
 
 
 # Odd multipliers of the first, second, ... word of a shingle.
