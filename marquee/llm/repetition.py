@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import SPACES, Words, characters_before, find_words, mix, shingles, slices, utf8
+from marquee.llm.tables import rows_where
+from marquee.llm.words import Words, characters_before, find_words, mix, shingles, slices, utf8
 
 WINDOW = 3                # words of the windows whose repetition the base rule counts
 LEAST_WORDS = 50
@@ -30,7 +31,8 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 _LINE_ENDS = np.zeros(256, dtype=bool)
 _LINE_ENDS[10] = True
 
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words", "longest_passage"]
+_MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+             "n_passage_words long, longest_passage long, base_failed boolean, kept boolean")
 
 
 def _suffix_order(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,36 +114,38 @@ def _covered(n: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            data, offsets = utf8(part.column("text"))
-            words = find_words(data, offsets)
-            n = len(words.hash)
-            characters = characters_before(data)
-            lines = find_words(data, offsets, breaks=_LINE_ENDS)
-            filled = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
-            line_row, line_hash = lines.row[filled], lines.hash[filled]
-            order = np.lexsort((line_hash, line_row))
-            again = (line_hash[order][1:] == line_hash[order][:-1]) & (line_row[order][1:] == line_row[order][:-1])
-
-            suffixes, row, ends = _suffix_order(words)
-            longest = np.zeros(n, dtype=np.int64)
-            if len(suffixes):
-                same = row[suffixes[1:]] == row[suffixes[:-1]]
-                shared = np.where(same, _common_words(words, suffixes[:-1], suffixes[1:], ends), 0)
-                longest[suffixes] = np.maximum(np.r_[0, shared], np.r_[shared, 0])
-            passage = np.flatnonzero(longest >= PASSAGE_WORDS)
-            peak = np.zeros(part.num_rows, dtype=np.int64)
-            np.maximum.at(peak, row[suffixes], longest[suffixes])
-            columns = [
-                words.count, _per_row(characters[words.end] - characters[words.start], words.first),
-                _per_row(_SYMBOLS[data], offsets),
-                np.bincount(line_row[order][1:][again], minlength=part.num_rows),
-                _per_row(_covered(n, suffixes, np.full(len(suffixes), WINDOW)), words.first),
-                _per_row(_covered(n, passage, longest[passage]), words.first), peak]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[pa.array(c.astype(np.int64)) for c in columns]],
-                                             ["doc_id", *_COUNTS])
+def measured(column: pa.Array) -> dict[str, np.ndarray]:
+    """The columns of ``quality_verdicts`` but doc_id, for a slice of texts."""
+    data, offsets = utf8(column)
+    words = find_words(data, offsets)
+    n = len(words.hash)
+    characters = characters_before(data)
+    lines = find_words(data, offsets, breaks=_LINE_ENDS)
+    filled = np.searchsorted(words.start, lines.end) > np.searchsorted(words.start, lines.start)
+    line_row, line_hash = lines.row[filled], lines.hash[filled]
+    order = np.lexsort((line_hash, line_row))
+    again = (line_hash[order][1:] == line_hash[order][:-1]) & (line_row[order][1:] == line_row[order][:-1])
+
+    suffixes, row, ends = _suffix_order(words)
+    longest = np.zeros(n, dtype=np.int64)
+    if len(suffixes):
+        same = row[suffixes[1:]] == row[suffixes[:-1]]
+        shared = np.where(same, _common_words(words, suffixes[:-1], suffixes[1:], ends), 0)
+        longest[suffixes] = np.maximum(np.r_[0, shared], np.r_[shared, 0])
+    passage = np.flatnonzero(longest >= PASSAGE_WORDS)
+    peak = np.zeros(len(column), dtype=np.int64)
+    np.maximum.at(peak, row[suffixes], longest[suffixes])
+    n_words = words.count
+    repeated = _per_row(_covered(n, suffixes, np.full(len(suffixes), WINDOW)), words.first)
+    in_passages = _per_row(_covered(n, passage, longest[passage]), words.first)
+    failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEAT_PERCENT * n_words)
+    repeats = (100 * in_passages > MOST_COVERED_PERCENT * n_words) | (peak > LONGEST_PASSAGE)
+    return {"n_words": n_words,
+            "word_chars": _per_row(characters[words.end] - characters[words.start], words.first),
+            "n_symbols": _per_row(_SYMBOLS[data], offsets),
+            "n_dup_lines": np.bincount(line_row[order][1:][again], minlength=len(column)),
+            "n_repeat_words": repeated, "n_passage_words": in_passages, "longest_passage": peak,
+            "base_failed": failed, "kept": ~failed & ~repeats}
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -156,10 +160,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     counts as empty and fails.  Rows are independent of each other, so
     repeated rows and null ids get their own result.
     """
-    measured = (docs.select(F.col("doc_id"), F.col("text").cast("string"))
-                .mapInArrow(_measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                            + ", ".join(f"{c} long" for c in _COUNTS)))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * F.col("n_words"))
-    repeats = ((100 * F.col("n_passage_words") > MOST_COVERED_PERCENT * F.col("n_words"))
-               | (F.col("longest_passage") > LONGEST_PASSAGE))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repeats)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = measured(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found.values())],
+                                                 ["doc_id", *found])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {id_type}, {_MEASURES}")
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    return rows_where(docs, lambda part: measured(part.column("text"))["kept"])

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.words import slices
+
 # Rows of a table of ids that every executor may hold at once (about 100 MB as a hash table).
 BROADCAST_ROWS = 1_000_000
 
@@ -33,3 +39,13 @@ def small_side(ids: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id isn't in ``ids`` (a stored table with a column doc_id); null ids stay."""
     return docs.join(small_side(ids), "doc_id", "left_anti")
+
+
+def rows_where(docs: DataFrame, verdict: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for which ``verdict``, given a slice of them, is true; all columns stay as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(verdict(part)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import small_side, stored
+from marquee.llm.tables import rows_where, small_side, stored
 from marquee.llm.words import Words, characters_before, find_words, mix, slices, utf8
 from marquee.session import new_run_dir
 
@@ -222,6 +222,19 @@ def _runs(toxic: np.ndarray, words: Words, data: np.ndarray, offsets: np.ndarray
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)
 
 
+def tagged(column: pa.Array, field: Field | None) -> tuple[np.ndarray, pa.Array]:
+    """Score and offending spans of each text of a slice."""
+    if field is None:
+        return np.zeros(len(column)), pa.array([[]] * len(column), _SPANS)
+    words, slots, data = _tokens(column)
+    p = _toxic_tokens(field, words, slots)
+    score = 1 / (1 + np.exp(-np.clip(_evidence(p, words.first) @ field.calibration, -30, 30)))
+    return score, _runs(p >= 0.5, words, data, utf8(column)[1])
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """At most SAMPLE_DOCS documents of either label and SAMPLE_BYTES of text, as (text, toxic).
 
@@ -258,18 +271,16 @@ def score(docs: DataFrame, field: Field | None) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                if field is None:
-                    score, spans = np.zeros(part.num_rows), pa.array([[]] * part.num_rows, pa.list_(
-                        pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-                else:
-                    words, slots, data = _tokens(part.column("text"))
-                    p = _toxic_tokens(field, words, slots)
-                    score = 1 / (1 + np.exp(-np.clip(_evidence(p, words.first) @ field.calibration, -30, 30)))
-                    spans = _runs(p >= 0.5, words, data, utf8(part.column("text"))[1])
+                found, spans = tagged(part.column("text"), field)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), spans],
+                    [part.column("doc_id"), pa.array(found), pa.array((found >= 0.5).astype(np.int32)), spans],
                     ["doc_id", "score", "predicted", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         scored, f"doc_id {id_type}, score double, predicted int, spans array<struct<start: long, end: long>>")
+
+
+def clean_documents(docs: DataFrame, field: Field | None) -> DataFrame:
+    """The documents that aren't predicted to be toxic, with all their columns."""
+    return rows_where(docs, lambda part: tagged(part.column("text"), field)[0] < 0.5)
