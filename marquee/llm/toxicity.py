@@ -24,7 +24,7 @@ from marquee.session import new_run_dir
 
 # The labelled sample that the model is fitted on: so many documents of either label, so many bytes of text.
 SAMPLE_DOCS = 3000
-SAMPLE_BYTES = 48 << 20
+SAMPLE_BYTES = 24 << 20
 
 # A token has one feature for its whole word and one for each of these numbers of leading bytes.
 PREFIXES = (4, 5, 6)
@@ -129,15 +129,14 @@ def _evidence(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(most)), most, np.log1p(count)], axis=1)
 
 
-def _label_tokens(words: Words, slots: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether each training token is toxic, from the labels of whole documents.
+def _label_tokens(hashes: np.ndarray, slots: np.ndarray, of_toxic: np.ndarray) -> np.ndarray:
+    """Whether each training token is toxic; ``of_toxic`` tells whether its document is labelled so.
 
     A feature counts once for each word that follows it, so a passage copied
     into many documents is one piece of evidence and not many.
     """
-    of_toxic = toxic[words.row]
-    following = np.r_[words.hash[1:], np.uint64(0)]
-    marked = np.zeros(len(words.hash), dtype=bool)
+    following = np.r_[hashes[1:], np.uint64(0)]
+    marked = np.zeros(len(hashes), dtype=bool)
     for column in slots.T:
         place, one = np.unique(mix(following + column.astype(np.uint64)) << np.uint64(1) | of_toxic.astype(np.uint64),
                                return_index=True)
@@ -152,8 +151,14 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field | None:
     """Fit the field to labelled texts; None if no token can be told to be toxic."""
     if not len(toxic):
         return None
-    words, slots, _ = _tokens(texts)
-    marked = _label_tokens(words, slots, toxic)
+    found = []
+    for part in slices(pa.record_batch([texts], ["text"])):
+        words, own, _ = _tokens(part.column(0))
+        found.append((words.hash, own, words.count))
+    hashes, slots, counts = (np.concatenate(x) for x in zip(*found))
+    first = np.concatenate([[0], np.cumsum(counts)])
+    del found, counts
+    marked = _label_tokens(hashes, slots, np.repeat(toxic, np.diff(first)))
     if not marked.any():
         return None
     # Sequences of either kind are drawn evenly over the sample.
@@ -192,7 +197,10 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field | None:
     table[used] = weights
     field = Field(table, float(other[0]), other[1:].reshape(2, 2), np.zeros(3))
     # Calibrate the score on the documents' own labels (penalised logistic regression by Newton's method).
-    x, y = _evidence(_toxic_tokens(field, words, slots), words.first), toxic.astype(float)
+    cuts = [*range(0, len(toxic), 500), len(toxic)]
+    x = np.concatenate([_evidence(_toxic_tokens(field, first[i:j + 1] - first[i], slots[first[i]:first[j]]),
+                                  first[i:j + 1] - first[i]) for i, j in zip(cuts, cuts[1:])])
+    y = toxic.astype(float)
     for _ in range(25):
         q = 1 / (1 + np.exp(-np.clip(x @ field.calibration, -30, 30)))
         bend = (x * (q * (1 - q))[:, None]).T @ x + 0.1 * np.eye(3)
@@ -200,9 +208,9 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field | None:
     return field
 
 
-def _toxic_tokens(field: Field, words: Words, slots: np.ndarray) -> np.ndarray:
+def _toxic_tokens(field: Field, first: np.ndarray, slots: np.ndarray) -> np.ndarray:
     opens = np.zeros(len(slots), dtype=bool)
-    opens[words.first[:-1][words.count > 0]] = True
+    opens[first[:-1][np.diff(first) > 0]] = True
     energy = np.full(len(slots), field.bias)
     for column in slots.T:
         energy += field.weights[column]
@@ -227,7 +235,7 @@ def tagged(column: pa.Array, field: Field | None) -> tuple[np.ndarray, pa.Array]
     if field is None:
         return np.zeros(len(column)), pa.array([[]] * len(column), _SPANS)
     words, slots, data = _tokens(column)
-    p = _toxic_tokens(field, words, slots)
+    p = _toxic_tokens(field, words.first, slots)
     score = 1 / (1 + np.exp(-np.clip(_evidence(p, words.first) @ field.calibration, -30, 30)))
     return score, _runs(p >= 0.5, words, data, utf8(column)[1])
 
