@@ -28,9 +28,9 @@ PAD = 0
 # Padding of a sequence that is accepted rather than cutting another piece to fill it.
 SLACK = 8
 # Tokens packed together: a task holds about so many at a time.
-WINDOW_TOKENS = 6_000_000
+WINDOW_TOKENS = 4_000_000
 # Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 
 class WordEncoder:

@@ -24,7 +24,7 @@ from marquee.session import new_run_dir
 
 # The labelled sample that the model is fitted on: so many documents of either label, so many bytes of text.
 SAMPLE_DOCS = 3000
-SAMPLE_BYTES = 24 << 20
+SAMPLE_BYTES = 12 << 20
 
 # A token has one feature for its whole word and one for each of these numbers of leading bytes.
 PREFIXES = (4, 5, 6)
