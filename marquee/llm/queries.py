@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, near_duplicates, packing, repetition, toxicity
+from marquee.llm import (language_model, main_text, mixing, near_duplicates, neighbours, packing, repetition, token_counts,
+                         toxicity, warc)
 from marquee.llm.tables import corpus_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,3 +64,30 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of every document go into the mix of sources."""
     return mixing.mix(corpus_table(spark, corpus_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def target_likeness(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good, by cross-entropy difference."""
+    docs, labels = corpus_table(spark, corpus_dir, "documents"), corpus_table(spark, corpus_dir, "labels")
+    return language_model.score(docs, language_model.train(docs, labels.where("quality = 1").select("doc_id")))
+
+
+def section_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.section_tokens(corpus_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_RANKS))
+
+
+def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one; the search is exact."""
+    vectors = corpus_table(spark, corpus_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("id % 50 = 0"), neighbours=5, factor=1.0)
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(corpus_table(spark, corpus_dir, "pages"))
+
+
+def page_archive(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every web page archived as a WARC record and read back."""
+    return warc.archived_pages(corpus_table(spark, corpus_dir, "pages"))

@@ -39,7 +39,7 @@ def byte_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 def tokens_per_section(ends: np.ndarray, token_ends: np.ndarray) -> np.ndarray:
     """Tokens of each section, given where sections and tokens end; both cover the same bytes without gaps."""
-    starts = np.r_[0, token_ends[:-1]]
+    starts = np.r_[0, token_ends][:-1].astype(np.int64)
     first = np.searchsorted(ends, starts, side="right")
     last = np.searchsorted(ends, token_ends, side="left")
     owner = first.copy()
