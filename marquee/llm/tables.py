@@ -27,7 +27,7 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     after an executor is lost, and a table used twice is computed once.
     """
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
