@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,9 @@ class WordEncoder:
         split = [t.encode("utf-8").split() if t else [] for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*split)
+            # The words met first are the common ones.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
+            new = set().union(*split).difference(self.known)
         new = sorted(new)
         for at in range(0, len(new), 2000):
             self._learn(new[at:at + 2000])
