@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.tables_dir:
         parser.error("give a job from --list and a tables folder")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

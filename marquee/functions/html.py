@@ -52,10 +52,14 @@ class _PageReader(HTMLParser):
         self.spans: list[tuple[int, list[str]]] = []
         self._title_parts: list[str] | None = None
         self._cast_parts: list[str] | None = None
-        self._cast_depth = 0
         self._open_spans: list[list[str]] = []
         self._events = 0
 
+    def end_cast(self) -> None:
+        if self._cast_parts is not None:
+            self.cast.append("".join(self._cast_parts).strip())
+            self._cast_parts = None
+
     def handle_starttag(self, tag, attrs):
         self._events += 1
         if tag == "title" and self.title is None and self._title_parts is None:
@@ -65,10 +69,10 @@ class _PageReader(HTMLParser):
             if d.get("name") == "description" and d.get("content") is not None:
                 self.description = d["content"]
         elif tag == "a":
-            if self._cast_parts is not None:
-                self._cast_depth += 1
-            elif self.cast_class in _classes(attrs):
-                self._cast_parts, self._cast_depth = [], 1
+            # Links don't nest: a new one closes the one still open.
+            self.end_cast()
+            if self.cast_class in _classes(attrs):
+                self._cast_parts = []
         if tag == "span":
             parts: list[str] = []
             if self.value_class in _classes(attrs):
@@ -87,11 +91,8 @@ class _PageReader(HTMLParser):
         if tag == "title" and self._title_parts is not None and self.title is None:
             self.title = "".join(self._title_parts)
             self._title_parts = None
-        elif tag == "a" and self._cast_parts is not None:
-            self._cast_depth -= 1
-            if self._cast_depth == 0:
-                self.cast.append("".join(self._cast_parts).strip())
-                self._cast_parts = None
+        elif tag == "a":
+            self.end_cast()
         elif tag == "span" and self._open_spans:
             self._open_spans.pop()
 
@@ -116,7 +117,8 @@ class _PageReader(HTMLParser):
             amount = "".join(span).split(" ", 1)[0]
             if not DOLLAR_AMOUNT.fullmatch(amount):
                 return None
-            return int(amount[1:].replace(",", ""))
+            number = int(amount[1:].replace(",", ""))
+            return number if number < 1 << 63 else None
         return None
 
 
@@ -126,11 +128,9 @@ def page_fields(html: str | None, cast_class: str = CAST_CLASS, value_class: str
     if html is None:
         return {"title": None, "description": None, "cast": None, "budget": None}
     reader = _PageReader(cast_class, value_class)
-    try:
-        reader.feed(html)
-        reader.close()
-    except Exception:
-        pass
+    reader.feed(html)
+    reader.close()
+    reader.end_cast()
     if reader._title_parts is not None and reader.title is None:
         reader.title = "".join(reader._title_parts)
     return {"title": reader.title, "description": reader.description, "cast": reader.cast,
@@ -148,7 +148,8 @@ def parse_pages(html: Column, cast_class: str = CAST_CLASS, value_class: str = V
 
     @F.pandas_udf(PAGE_FIELDS)
     def _parse(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page_fields(h, cast_class, value_class, labels) for h in pages],
-                            columns=["title", "description", "cast", "budget"])
+        fields = pd.DataFrame([page_fields(h, cast_class, value_class, labels) for h in pages],
+                              columns=["title", "description", "cast", "budget"], dtype=object)
+        return fields.astype({"budget": "Int64"})
 
     return _parse(html)

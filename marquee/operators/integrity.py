@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import new_run_dir
+
 # Whole-text contact patterns: an address with a dotted domain ending in two
 # or more letters, and a phone made of digits only.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
@@ -199,6 +201,8 @@ def dense_numbers(df: DataFrame, order: list[Column], name: str = "new_id", star
     The rows are range-partitioned and sorted; each row's number is the count
     of rows in earlier partitions plus its position in its own partition.  Only
     the per-partition counts (one row per partition) are combined in one place.
+    The sorted rows are written once, so that counts and numbers come from the
+    same cut into partitions.
     """
     # Rows equal in every order column (copies) get their scan position as a
     # last sort key, so the range partitioner can split even a huge run of
@@ -208,6 +212,9 @@ def dense_numbers(df: DataFrame, order: list[Column], name: str = "new_id", star
                .orderBy(*order, "_tie")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
+    path = new_run_dir(df.sparkSession, "dense_numbers")
+    ordered.drop("_tie").write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.drop("_tie").schema).parquet(path)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

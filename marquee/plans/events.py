@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import admission, reports
-from marquee.session import new_run_dir, run_together
+from marquee.session import new_run_dir, run_together, write_once
 from marquee.sources.tables import read_tables
 from marquee.sources.views import register_views
 
@@ -27,19 +27,19 @@ def run_attendance_admission(spark: SparkSession, tables_dir: str, out_dir: str
     verdict, split into ``outcome=attendance`` and ``outcome=quarantine`` in
     one pass), ``attendance`` (the admitted pairs) and ``sold_out`` (each
     show's flag), the last two derived from the written decisions as two
-    concurrent jobs.
+    concurrent jobs.  A run that was stopped continues when it is started
+    again with the same ``out_dir``: tables already complete are kept.
     """
     out_dir = out_dir or new_run_dir(spark, "attendance_admission")
     t = read_tables(spark, tables_dir, "attendance", "shows", "venues", "attendees")
     decisions = admission.admit(t["attendance"], t["shows"], t["venues"], t["attendees"])
     outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
-    decisions.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/decisions")
-    written = spark.read.parquet(f"{out_dir}/decisions").drop("outcome")
-    pairs = spark.read.parquet(f"{out_dir}/decisions/outcome=attendance").select("show_id", "attendee_id")
+    write_once(decisions.select("*", outcome), f"{out_dir}/decisions", "outcome")
+    written = spark.read.schema(decisions.withColumn("outcome", outcome).schema).parquet(f"{out_dir}/decisions")
+    pairs = written.where("outcome = 'attendance'").select("show_id", "attendee_id")
     flags = admission.sold_out_flags(pairs, t["shows"], t["venues"])
-    run_together(lambda: pairs.write.mode("errorifexists").parquet(f"{out_dir}/attendance"),
-                 lambda: flags.write.mode("errorifexists").parquet(f"{out_dir}/sold_out"))
-    return written
+    run_together(lambda: write_once(pairs, f"{out_dir}/attendance"), lambda: write_once(flags, f"{out_dir}/sold_out"))
+    return written.drop("outcome")
 
 
 def run_attendance_cancellation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

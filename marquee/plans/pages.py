@@ -24,8 +24,8 @@ def gather_cast(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "gather_cast")
     urls = mv.clean_movies(read_table(spark, tables_dir, "movie_rows")).select(
         F.col("movie_imdb_link").alias("url"))
-    pages = read_table(spark, tables_dir, "film_pages").join(urls.distinct(), "url", "left_semi")
-    names = pg.gather_cast(urls, pg.page_fields(pages))
+    # Pages are parsed where they are read; only names are joined to the links.
+    names = pg.gather_cast(urls, pg.page_fields(read_table(spark, tables_dir, "film_pages")))
     names.write.mode("errorifexists").parquet(f"{out_dir}/cast")
     written = spark.read.parquet(f"{out_dir}/cast")
     written.orderBy("url", "page_id", "position").select("name").write.mode("errorifexists").text(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import new_run_dir
-from marquee.sources.tables import read_tables
+from marquee.sources.tables import read_tables, table_path
 from marquee.streaming import admission as adm
 from marquee.streaming import request_rate as rr
 
@@ -22,7 +22,7 @@ def attendance_admission_stream(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or new_run_dir(spark, "attendance_admission_stream")
     checkpoint = checkpoint or f"{out_dir}/checkpoint"
     t = read_tables(spark, tables_dir, "shows", "venues", "attendees")
-    requests = adm.request_stream(spark, tables_dir, "attendance.parquet")
+    requests = adm.table_stream(spark, table_path(tables_dir, "attendance"))
     adm.start_admission(requests, t["shows"], t["venues"], t["attendees"], out_dir, checkpoint).awaitTermination()
     return adm.admission_result(spark, out_dir)
 
@@ -32,7 +32,7 @@ def request_rate_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Requests and distinct requesters per show and hour, maintained from a stream."""
     out_dir = out_dir or new_run_dir(spark, "request_rate_stream")
     checkpoint = checkpoint or f"{out_dir}/checkpoint"
-    requests = adm.request_stream(spark, tables_dir, "attendance.parquet")
+    requests = adm.table_stream(spark, table_path(tables_dir, "attendance"))
     rr.start_request_rate(requests, out_dir, checkpoint).awaitTermination()
     return rr.hourly_counts(spark, out_dir)
 

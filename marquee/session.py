@@ -13,13 +13,16 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "marquee",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "marquee",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
+    ``master`` and ``shuffle_partitions`` are set only if given: a submitted
+    job keeps the cluster and the partition count that it was submitted with.
+
     Adaptive execution stays on so that shuffle partitions are coalesced,
     skewed join partitions are split and small join sides are turned into
     broadcasts from runtime sizes rather than guesses.  Streaming state
@@ -27,9 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "marquee",
     id) lives in RocksDB, which spills to local disk and checkpoints only the
     changes of each batch, instead of in executor memory.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +40,10 @@ def build_session(master: str = "local[*]", app_name: str = "marquee",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
@@ -67,6 +73,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/marquee-runs/{job}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; raises if there is nothing."""
+    files, where = _file_system(spark, path)
+    return files.getFileStatus(where).isDirectory()
+
+
+def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a table unless an earlier run completed it.
+
+    What a stopped run left is only its unfinished work folder, which readers
+    skip.  A folder that holds data without the mark of a completed write is
+    refused rather than changed.
+    """
+    files, where = _file_system(df.sparkSession, path)
+    if files.exists(where):
+        names = [status.getPath().getName() for status in files.listStatus(where)]
+        if "_SUCCESS" in names:
+            return
+        if any(not name.startswith(("_", ".")) for name in names):
+            raise RuntimeError(f"{path} holds data of an unfinished write; choose another folder")
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def run_together(*actions: Callable[[], object]) -> list:
     """Run independent Spark actions as concurrent jobs; their results in order.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import admission
-from marquee.session import run_together
+from marquee.session import is_folder, run_together
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.batches import (bucket_paths, latest_attempt, latest_committed, new_attempt, read_committed,
                                       read_committed_buckets)
@@ -43,13 +43,26 @@ def pair_bucket():
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """Attendance requests of the Parquet files landing in ``source_dir``."""
+    """Attendance requests of the Parquet files landing in ``source_dir``.
+
+    A table stored as a folder can be given as ``source_dir`` itself.  Its
+    files form one batch, in which requests are ordered by request_id;
+    with ``files_per_batch``, files must land in arrival order.
+    """
     reader = spark.readStream.schema(SCHEMAS["attendance"]).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
 
 
+def table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The requests of a stored attendance table, a Parquet file or a folder of them; raises if there is none."""
+    if is_folder(spark, table):
+        return request_stream(spark, table)
+    folder, _, name = table.rpartition("/")
+    return request_stream(spark, folder or ".", name)
+
+
 def prior_pairs(spark: SparkSession, out_dir: str, batch_id: int, buckets: list[int]) -> DataFrame:
     """Pairs admitted before ``batch_id`` that fall into ``buckets``.
 

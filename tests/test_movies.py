@@ -98,3 +98,15 @@ def test_budget_totals_skip_unknowns_and_exceed_int(spark):
 def test_first_urls_in_line_order(spark):
     movies = spark.createDataFrame([(30, "c"), (10, "a"), (20, "b")], "line_no long, movie_imdb_link string")
     assert [tuple(r) for r in mv.first_urls(movies, 2).orderBy("position").collect()] == [(1, "a"), (2, "b")]
+
+
+def test_extract_keeps_line_breaks_and_drops_short_lines_for_any_columns(spark, scratch):
+    titles = ["two\nlines", "back\\nslash", "a\\\r\\\\n|\"q\"", " plain "]
+    movies = spark.createDataFrame([(t, "en", 1999, "US", 5) for t in titles],
+                                   "movie_title string, language string, title_year int, country string, budget long")
+    ex.write_extract(movies, f"{scratch}/extract")
+    back = ex.read_extract(spark, f"{scratch}/extract")
+    assert sorted(r.title for r in back.collect()) == sorted(titles)
+    spark.createDataFrame([("x|y|1|z|2",), ("short|line",)], "value string").write.text(f"{scratch}/lines")
+    lines = ex.read_extract(spark, f"{scratch}/lines")
+    assert (lines.count(), lines.select("title").count(), len(lines.select("title").collect())) == (1, 1, 1)
