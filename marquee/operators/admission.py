@@ -163,3 +163,23 @@ def sold_out_flags(pairs: DataFrame, shows: DataFrame, venues: DataFrame) -> Dat
     return (cap.join(counts, "show_id", "left")
             .select("show_id", F.coalesce("attendees", F.lit(0)).alias("attendees"),
                     (F.coalesce("attendees", F.lit(0)) == F.col("capacity")).alias("sold_out")))
+
+
+def promote(decisions: DataFrame, remaining: DataFrame, cancellations: DataFrame, shows: DataFrame,
+            venues: DataFrame) -> DataFrame:
+    """The people turned away from full shows, in the order they asked, and who gets a freed seat.
+
+    ``remaining`` holds the pairs still attending.  Whoever cancelled a
+    request no longer waits.  Returns (show_id, attendee_id, request_id,
+    position, promoted).
+    """
+    pair = ["show_id", "attendee_id"]
+    waiting = (decisions.where(F.col("reason") == FULL).groupBy(*pair).agg(F.min("request_id").alias("request_id"))
+               .join(cancellations.select(*pair).distinct(), pair, "left_anti"))
+    taken = remaining.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
+    free = (shows.select("show_id", "venue_id").join(venues.select("venue_id", "capacity"), "venue_id")
+            .join(taken, "show_id", "left")
+            .select("show_id", (F.col("capacity") - F.coalesce("_taken", F.lit(0))).alias("_free")))
+    return (rank_in_group(waiting, "show_id", "request_id").join(free, "show_id", "left")
+            .select(*pair, "request_id", F.col("rank").cast("bigint").alias("position"),
+                    F.coalesce(F.col("rank") <= F.col("_free"), F.lit(False)).alias("promoted")))

@@ -197,3 +197,51 @@ def top_casts_for_genre(genre_rows: DataFrame, genre: str, k: int = 5) -> DataFr
     counts = (genre_rows.filter(F.col("genres") == F.lit(genre))
               .groupBy("cast").agg(F.count(F.lit(1)).alias("films")))
     return top_k(counts, k, F.col("films").desc(), F.array_join("cast", "|").asc_nulls_first())
+
+
+def merge_copies(docs: DataFrame) -> DataFrame:
+    """One document per (title, year), with every distinct name and genre of its copies.
+
+    Entries keep the order in which they first appear when the copies are
+    read by ascending _id.  Each entry is reduced to its first appearance
+    before a film's arrays are built, so a film stored very many times makes
+    no larger row than its result.  Null entries, the marker and the stray
+    element of casts are left out; an array that is null in every copy stays null.
+    """
+    def entries(field: str, *left_out: str) -> Column:
+        kept = F.filter(F.transform(field, lambda name, at: F.struct(F.lit(field).alias("field"), name.alias("name"), at.alias("at"))),
+                        lambda e: e["name"].isNotNull() & ~e["name"].isin(*left_out))
+        mark = F.struct(F.lit(f"has {field}").alias("field"), F.lit(None).cast("string").alias("name"), F.lit(0).alias("at"))
+        return F.when(F.col(field).isNotNull(), F.array_append(kept, mark)).otherwise(F.slice(F.array(mark), 1, 0))
+
+    copy = F.struct(F.lit("copy").alias("field"), F.lit(None).cast("string").alias("name"), F.lit(0).alias("at"))
+    first = (docs.select("title", "year", "_id", F.explode(F.concat(
+                 F.array(copy), entries("cast", UNDEFINED, STRAY), entries("genres", UNDEFINED))).alias("e"))
+             .groupBy("title", "year", "e.field", "e.name")
+             .agg(F.min(F.struct("_id", "e.at")).alias("first"), F.count(F.lit(1)).alias("n")))
+
+    def merged(field: str) -> Column:
+        found = F.array_sort(F.collect_list(F.when(F.col("field") == field, F.struct("first", "name"))))
+        return F.when(F.bool_or(F.col("field") == f"has {field}"), default_empty(F.transform(found, lambda e: e["name"]))).alias(field)
+
+    is_copy = F.col("field") == "copy"
+    return (first.groupBy("title", "year")
+            .agg(F.min(F.when(is_copy, F.col("first._id"))).alias("_id"), F.sum(F.when(is_copy, F.col("n"))).alias("copies"),
+                 merged("cast"), merged("genres"))
+            .select("_id", "title", "year", "copies", "cast", "genres"))
+
+
+def add_movies(docs: DataFrame, movies: DataFrame) -> DataFrame:
+    """The collection plus a document for every clean movie whose title and year it doesn't hold yet.
+
+    ``movies`` needs the title, year, three actors, genres and line_no.  A
+    null year equals a null year; missing actors and genres make empty arrays.
+    """
+    held = docs.select(F.col("title").alias("_title"), F.col("year").alias("_year")).distinct()
+    same = F.col("movie_title").eqNullSafe(F.col("_title")) & F.col("title_year").eqNullSafe(F.col("_year"))
+    genres = F.filter(F.split(F.coalesce("genres", F.lit("")), r"\|"), lambda part: part != "")
+    new = movies.join(held, same, "left_anti").select(
+        F.concat(F.lit("csv:"), "line_no").alias("_id"), F.col("movie_title").alias("title"),
+        F.col("title_year").alias("year"),
+        F.array_compact(F.array("actor_1_name", "actor_2_name", "actor_3_name")).alias("cast"), genres.alias("genres"))
+    return append(docs, new)

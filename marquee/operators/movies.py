@@ -26,14 +26,10 @@ MISSING_TEXT = "Desc"
 UNKNOWN_KEY = "-1"
 
 
-def clean_columns(raw: DataFrame) -> DataFrame:
-    """The ten main columns, cleaned and typed, plus ``line_no``; no deduplication."""
-    cleaned = {c: clean_text(F.col(c)) for c in MAIN_COLUMNS}
-    typed = dict(cleaned)
-    typed["title_year"] = parse_integer(cleaned["title_year"], "int")
-    typed["budget"] = parse_integer(cleaned["budget"], "bigint")
-    typed["imdb_score"] = parse_decimal(cleaned["imdb_score"])
-    return raw.select(*[typed[c].alias(c) for c in MAIN_COLUMNS], "line_no")
+def clean_columns(raw: DataFrame, columns: list[str] = MAIN_COLUMNS) -> DataFrame:
+    """The given columns, cleaned and typed, plus ``line_no``; no deduplication."""
+    typed = {"title_year": lambda text: parse_integer(text, "int"), "budget": parse_integer, "imdb_score": parse_decimal}
+    return raw.select(*[typed.get(c, lambda text: text)(clean_text(F.col(c))).alias(c) for c in columns], "line_no")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -43,10 +39,15 @@ def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]])
 
 
-def clean_movies(raw: DataFrame) -> DataFrame:
-    """One clean row per (movie_title, title_year): the earliest line wins."""
-    kept = first_per_key(clean_columns(raw), ["movie_title", "title_year"], "line_no")
-    return kept.select(*MAIN_COLUMNS, "line_no")
+def clean_movies(raw: DataFrame, columns: list[str] = MAIN_COLUMNS) -> DataFrame:
+    """One clean row per (movie_title, title_year): the earliest line wins.
+
+    Only ``columns`` and the key are read, so a job that names the few it
+    needs scans and shuffles no others.
+    """
+    key = ["movie_title", "title_year"]
+    kept = first_per_key(clean_columns(raw, list(dict.fromkeys([*key, *columns]))), key, "line_no")
+    return kept.select(*columns, "line_no")
 
 
 def fill_missing(raw: DataFrame, marker: str = MISSING_TEXT) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import documents as dc
+from marquee.operators import movies as mv
 from marquee.session import new_run_dir
+from marquee.sources.collections import read_documents
 from marquee.sources.tables import SCHEMAS, read_table
 
 AS_OF_YEAR = 2027
@@ -43,6 +45,20 @@ def _write(spark: SparkSession, df: DataFrame, job: str, name: str, out_dir: str
     return spark.read.parquet(f"{out_dir}/{name}")
 
 
+def docs_merge_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge documents stored under several ids into one per film; write and return the collection."""
+    return _write(spark, dc.merge_copies(_docs(spark, tables_dir)), "docs_merge_duplicates", "movie_docs", out_dir)
+
+
+def import_documents(spark: SparkSession, json_path: str, movie_rows: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load film documents from JSON Lines and add the films of the movie CSV that they lack.
+
+    Writes and returns the enlarged collection; importing the same movies again adds nothing.
+    """
+    films = mv.clean_movies(movie_rows, ["movie_title", "title_year", "actor_1_name", "actor_2_name", "actor_3_name", "genres"])
+    return _write(spark, dc.add_movies(read_documents(spark, json_path, "json"), films), "import_documents", "movie_docs", out_dir)
+
+
 def find_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents titled like the one with the smallest _id."""
     return dc.find_by_first_title(_docs(spark, tables_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import admission, reports
+from marquee.operators import admission, bookings, reports
 from marquee.session import new_run_dir, run_together, write_once
 from marquee.sources.tables import read_tables
 from marquee.sources.views import register_views
@@ -57,6 +57,50 @@ def run_attendance_cancellation(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.parquet(f"{out_dir}/sold_out")
 
 
+def waitlist_promotion(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give seats freed by cancellations to the people turned away from full shows, first come first served.
+
+    Writes ``attendance`` (those still attending and the promoted) and
+    ``sold_out`` below ``out_dir``; returns the waiting list with its verdicts.
+    """
+    out_dir = out_dir or new_run_dir(spark, "waitlist_promotion")
+    t = read_tables(spark, tables_dir, "attendance", "shows", "venues", "attendees", "cancellations")
+    decisions = admission.admit(t["attendance"], t["shows"], t["venues"], t["attendees"])
+    write_once(decisions, f"{out_dir}/decisions")
+    decisions = spark.read.schema(decisions.schema).parquet(f"{out_dir}/decisions")
+    remaining = reports.cancel(admission.admitted_pairs(decisions), t["cancellations"])
+    waiting = admission.promote(decisions, remaining, t["cancellations"], t["shows"], t["venues"])
+    write_once(waiting, f"{out_dir}/waiting")
+    waiting = spark.read.schema(waiting.schema).parquet(f"{out_dir}/waiting")
+    write_once(remaining.unionByName(waiting.where("promoted").select("show_id", "attendee_id")), f"{out_dir}/attendance")
+    attendance = spark.read.schema(remaining.schema).parquet(f"{out_dir}/attendance")
+    write_once(admission.sold_out_flags(attendance, t["shows"], t["venues"]), f"{out_dir}/sold_out")
+    return waiting
+
+
+def artist_day_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an artist is due at more than one venue."""
+    t = read_tables(spark, tables_dir, "bookings", "shows")
+    return bookings.artist_day_clashes(t["bookings"], t["shows"])
+
+
+def lineup_booking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each activity's bookings only if none of them breaks a rule.
+
+    Writes ``bookings`` (accepted line-ups) and ``quarantine`` (every booking
+    of a refused one) below ``out_dir``; returns the counts behind each verdict.
+    """
+    out_dir = out_dir or new_run_dir(spark, "lineup_booking")
+    t = read_tables(spark, tables_dir, "bookings", "activities", "artists")
+    lineups = bookings.check_lineups(t["bookings"], t["activities"], t["artists"])
+    write_once(lineups, f"{out_dir}/lineups")
+    lineups = spark.read.schema(lineups.schema).parquet(f"{out_dir}/lineups")
+    accepted = lineups.where("accepted").select("activity_id")
+    run_together(*[lambda name=name, how=how: write_once(t["bookings"].join(accepted, "activity_id", how), f"{out_dir}/{name}")
+                   for name, how in (("bookings", "left_semi"), ("quarantine", "left_anti"))])
+    return lineups
+
+
 def refresh_sold_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold-out flags from the attendance table as loaded, with the stored flag."""
     t = read_tables(spark, tables_dir, "attendance", "shows", "venues")
@@ -342,3 +386,31 @@ FROM fees f JOIN runs r ON f.activity_id = r.activity_id JOIN artists a ON f.art
 GROUP BY f.artist_id, a.name, r.year
 ORDER BY year, earnings DESC
 """
+
+ARTIST_DAY_CLASHES_SQL = """
+SELECT b.artist_id, CAST(s.starts_at AS DATE) AS day, count(DISTINCT s.show_id) AS shows, count(DISTINCT s.venue_id) AS venues
+FROM (SELECT DISTINCT activity_id, artist_id FROM bookings) b JOIN shows s ON b.activity_id = s.activity_id
+GROUP BY ALL HAVING count(DISTINCT s.venue_id) >= 2
+"""
+
+LINEUP_BOOKING_SQL = """
+SELECT *, activity_id IN (SELECT activity_id FROM activities) AND bad_fees + unknown_artists + repeated_artists = 0 AS accepted
+FROM (SELECT activity_id, count(*) AS bookings, count(*) FILTER (fee IS NULL OR fee <= 0) AS bad_fees,
+  count(*) FILTER (artist_id IS NULL OR artist_id NOT IN (SELECT artist_id FROM artists)) AS unknown_artists,
+  (SELECT count(*) FROM (SELECT artist_id FROM bookings r WHERE r.activity_id = b.activity_id AND artist_id IS NOT NULL
+                         GROUP BY artist_id HAVING count(*) > 1)) AS repeated_artists
+      FROM bookings b GROUP BY activity_id)
+"""
+
+WAITLIST_PROMOTION_SQL = f"""
+WITH decisions AS ({ATTENDANCE_ADMISSION_SQL}),
+gone AS (SELECT DISTINCT show_id, attendee_id FROM cancellations),
+remaining AS (SELECT show_id, count(*) AS n FROM (SELECT show_id, attendee_id FROM decisions WHERE admitted
+              EXCEPT SELECT * FROM gone) GROUP BY show_id),
+waiting AS (SELECT show_id, attendee_id, min(request_id) AS request_id FROM decisions ANTI JOIN gone USING (show_id, attendee_id)
+            WHERE reason = 'full' GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY request_id) AS position FROM waiting)
+SELECT p.show_id, p.attendee_id, p.request_id, p.position, p.position <= v.capacity - coalesce(r.n, 0) AS promoted
+FROM placed p JOIN shows s ON s.show_id = p.show_id JOIN venues v ON v.venue_id = s.venue_id
+LEFT JOIN remaining r ON r.show_id = p.show_id
+"""

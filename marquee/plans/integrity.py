@@ -8,14 +8,16 @@ folder, never over the tables being read.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import admission
 from marquee.operators import integrity as ig
-from marquee.session import new_run_dir, run_together
-from marquee.sources.tables import EVENT_TABLES, read_table, read_tables
+from marquee.session import new_run_dir, run_together, write_once
+from marquee.sources import csv
+from marquee.sources.tables import EVENT_TABLES, SCHEMAS, read_table, read_tables, table_path
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +99,82 @@ def delete_attendees_cascade(spark: SparkSession, tables_dir: str, out_dir: str
                          F.col("child_rows").alias("attendance_rows"))
 
 
+def event_tables_cleanup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete artists without a biography with their bookings, then unattended shows, then unused activities.
+
+    Each delete sees the tables as the one before left them; a show or
+    activity that a row still names is refused.  Writes the four tables
+    without the deleted rows; returns one verdict per requested key.
+    """
+    out_dir = out_dir or new_run_dir(spark, "event_tables_cleanup")
+    t = read_tables(spark, tables_dir, "artists", "bookings", "shows", "attendance", "activities")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        write_once(df, f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    def verdicts(name: str, key: str, df: DataFrame, deleted: Column, blocking: Column, cascaded: Column) -> DataFrame:
+        return df.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), deleted.alias("deleted"),
+                         blocking.cast("bigint").alias("blocking_rows"), cascaded.cast("bigint").alias("cascaded_rows"))
+
+    report, artists, bookings = ig.cascade_delete(t["artists"].where("biography IS NULL AND artist_id IS NOT NULL"),
+                                                  t["artists"], t["bookings"], "artist_id")
+    found = [verdicts("artists", "artist_id", report, F.lit(True), F.lit(0), F.col("child_rows"))]
+    kept("artists", artists)
+    naming = {"shows": t["attendance"].select("show_id")}
+    bookings = kept("bookings", bookings)
+    for name, key in (("shows", "show_id"), ("activities", "activity_id")):
+        asked = kept(f"requested_{name}", ig.restrict_delete(t[name].where(F.col(key).isNotNull()), naming[name], key))
+        left = kept(name, t[name].join(asked.where("deleted"), key, "left_anti"))
+        found.append(verdicts(name, key, asked, F.col("deleted"), F.col("blocking"), F.lit(0)))
+        if name == "shows":
+            naming["activities"] = left.select("activity_id").unionByName(bookings.select("activity_id"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def load_event_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven event tables from ``<csv_dir>/<table>.csv``, each one file or a folder of files.
+
+    No rule is applied and no row dropped.  The typed tables are written to
+    ``out_dir`` as every other job reads them; returns all their rows
+    together, columns that a table lacks being null.
+    """
+    out_dir = out_dir or new_run_dir(spark, "event_csv")
+
+    def load(name: str) -> DataFrame:
+        write_once(csv.load_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", SCHEMAS[name]), table_path(out_dir, name))
+        return read_table(spark, out_dir, name).select(F.lit(name).alias("table_name"), "*")
+
+    loaded = run_together(*[lambda name=name: load(name) for name in EVENT_TABLES])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
+
+
+def deliver_attendees(stored: DataFrame, delivery: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Add a later delivery to the stored attendees; known ids and invalid contacts are refused.
+
+    Writes ``attendees`` (the stored rows, unchanged, and one valid row for
+    each new id) and ``delivery`` (every delivered row by outcome, with its
+    copies and the reason of a refusal).  Returns per delivered id the rows
+    delivered, the valid ones, and whether the id was stored or added.
+    """
+    spark = stored.sparkSession
+    out_dir = out_dir or new_run_dir(spark, "deliver_attendees")
+    held = stored.select("attendee_id").distinct().withColumn("_held", F.lit(True))
+    rows = (delivery.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("_copies")).join(held, "attendee_id", "left")
+            .select(*delivery.columns, "_copies",
+                    F.coalesce(ig.contact_failure(), F.when(F.col("_held"), F.lit("stored_id"))).alias("reason")))
+    decided = _enforce_keys("attendees", rows)
+    write_once(decided, f"{out_dir}/delivery", "outcome")
+    decided = spark.read.schema(decided.schema).parquet(f"{out_dir}/delivery")
+    write_once(stored.unionByName(decided.where("outcome = 'accepted'").select(*stored.columns)), f"{out_dir}/attendees")
+    valid = F.col("reason").isNull() | F.col("reason").isin("stored_id", "duplicate_key")
+    return (decided.groupBy("attendee_id")
+            .agg(F.sum("copies").alias("delivered"), F.sum(F.when(valid, F.col("copies")).otherwise(0)).alias("valid"),
+                 F.bool_or(F.col("outcome") == "accepted").alias("added"))
+            .join(held, "attendee_id", "left")
+            .select("attendee_id", "delivered", "valid", F.col("_held").isNotNull().alias("stored"), "added"))
+
+
 def rekey_activities(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      offset: int = ig.REKEY_OFFSET) -> DataFrame:
     """Move every activity key up by ``offset`` and carry it to shows and bookings.
@@ -341,3 +419,16 @@ UNION ALL
 SELECT 'bookings', CAST(b.activity_id AS VARCHAR) || ':' || CAST(b.artist_id AS VARCHAR), m.old_id, m.new_id
 FROM bookings b JOIN m ON b.activity_id = m.old_id
 """
+
+EVENT_TABLES_CLEANUP_SQL = """
+WITH bare AS (SELECT DISTINCT artist_id FROM artists WHERE biography IS NULL),
+booked AS (SELECT * FROM bookings WHERE artist_id IS NULL OR artist_id NOT IN (FROM bare)),
+asked AS (SELECT DISTINCT show_id, (SELECT count(*) FROM attendance a WHERE a.show_id = s.show_id) AS n FROM shows s),
+held AS (SELECT activity_id FROM shows WHERE show_id IN (SELECT show_id FROM asked WHERE n > 0)
+         UNION ALL SELECT activity_id FROM booked)
+SELECT 'artists' AS table_name, artist_id AS row_id, true AS deleted, 0 AS blocking_rows,
+  (SELECT count(*) FROM bookings b WHERE b.artist_id = bare.artist_id) AS cascaded_rows FROM bare
+UNION ALL SELECT 'shows', show_id, n = 0, n, 0 FROM asked
+UNION ALL SELECT 'activities', activity_id, n = 0, n, 0 FROM (
+  SELECT DISTINCT activity_id, (SELECT count(*) FROM held h WHERE h.activity_id = a.activity_id) AS n FROM activities a)
+"""

@@ -18,14 +18,15 @@ DIRECTOR = "Sanel Gorbel"
 TITLE_TEXT = "Harbor"
 YEARS = (2000, 2015)
 MIN_COLLABORATIONS = 4
+PAIR = ("actor_1_name", "director_name")
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_rows")
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mv.clean_movies(_raw(spark, tables_dir))
+def _clean(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return mv.clean_movies(_raw(spark, tables_dir), list(columns) or mv.MAIN_COLUMNS)
 
 
 def movies_clean_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,12 +95,12 @@ def search_titles(spark: SparkSession, tables_dir: str, text: str = TITLE_TEXT)
 
 def movies_by_director(spark: SparkSession, tables_dir: str, director: str = DIRECTOR) -> DataFrame:
     """Title and year of every clean movie by one director."""
-    return mv.movies_by_director(_clean(spark, tables_dir), director)
+    return mv.movies_by_director(_clean(spark, tables_dir, "movie_title", "title_year", "director_name"), director)
 
 
 def movie_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean links numbered in file order."""
-    return mv.movie_urls(_clean(spark, tables_dir))
+    return mv.movie_urls(_clean(spark, tables_dir, "movie_imdb_link"))
 
 
 def movie_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -109,27 +110,27 @@ def movie_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directors tied for the most clean movies."""
-    return mv.top_directors(_clean(spark, tables_dir), "movies")
+    return mv.top_directors(_clean(spark, tables_dir, "director_name"), "movies")
 
 
 def movies_per_year(spark: SparkSession, tables_dir: str, lo: int = YEARS[0], hi: int = YEARS[1]) -> DataFrame:
     """Clean movies in every year of a range, zero-filled."""
-    return mv.movies_per_year(spark, _clean(spark, tables_dir), lo, hi)
+    return mv.movies_per_year(spark, _clean(spark, tables_dir, "title_year"), lo, hi)
 
 
 def actor_director_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean movies per lead actor and director pair."""
-    return mv.collaborations(_clean(spark, tables_dir))
+    return mv.collaborations(_clean(spark, tables_dir, *PAIR))
 
 
 def frequent_collaborators(spark: SparkSession, tables_dir: str, min_movies: int = MIN_COLLABORATIONS) -> DataFrame:
     """Pairs with at least ``min_movies`` clean movies together."""
-    return mv.frequent_collaborators(_clean(spark, tables_dir), min_movies)
+    return mv.frequent_collaborators(_clean(spark, tables_dir, *PAIR), min_movies)
 
 
 def actor_director_collaborations_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lead actor, a map from director to clean movies together."""
-    return mv.collaborations_nested(_clean(spark, tables_dir))
+    return mv.collaborations_nested(_clean(spark, tables_dir, *PAIR))
 
 
 # The clean movie table in SQL: cleaned text, strict number parsing, and the

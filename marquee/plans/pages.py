@@ -19,10 +19,18 @@ def film_page_fields(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/fields")
 
 
+def movie_page_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the clean movies with the facts of their latest stored page; write and return the table."""
+    out_dir = out_dir or new_run_dir(spark, "movie_page_facts")
+    films = mv.clean_movies(read_table(spark, tables_dir, "movie_rows"), ["movie_title", "title_year", "movie_imdb_link", "budget"])
+    pg.with_page_facts(films, read_table(spark, tables_dir, "film_pages")).write.mode("errorifexists").parquet(f"{out_dir}/movies")
+    return spark.read.parquet(f"{out_dir}/movies")
+
+
 def gather_cast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cast names of the clean movies' links; also written as text, one name per line."""
     out_dir = out_dir or new_run_dir(spark, "gather_cast")
-    urls = mv.clean_movies(read_table(spark, tables_dir, "movie_rows")).select(
+    urls = mv.clean_movies(read_table(spark, tables_dir, "movie_rows"), ["movie_imdb_link"]).select(
         F.col("movie_imdb_link").alias("url"))
     # Pages are parsed where they are read; only names are joined to the links.
     names = pg.gather_cast(urls, pg.page_fields(read_table(spark, tables_dir, "film_pages")))

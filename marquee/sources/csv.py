@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for an empty field while a file is read; no text holds it.
+NO_VALUE = "\0"
+
+
 def _strings(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
@@ -56,14 +60,15 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType,
     """Bulk-load a typed table from CSV: header skipped, fields by position.
 
     Quoted commas, quotes and line breaks are accepted, with LF or CRLF line
-    ends.  Booleans stored as 0/1 are read as text and converted, since a
+    ends.  Text is kept exactly; an empty field is null and a quoted empty one
+    is empty text.  Booleans stored as 0/1 are read as text and converted, since a
     boolean column would turn them into nulls.  A multi-line file cannot be
     split, so large loads should come as many files.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType)
                                           else f.dataType, True) for f in schema.fields])
     reader = (spark.read.schema(as_text).option("header", "true").option("multiLine", "true")
-              .option("escape", '"'))
+              .option("escape", '"').option("nullValue", NO_VALUE).option("emptyValue", ""))
     if timestamp_format:
         reader = reader.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
     df = reader.csv(path)

@@ -87,6 +87,10 @@ CASES = [
     (graph.describe_paths, graph.DESCRIBE_PATHS_SQL),
     (pages.film_page_fields, pages.FILM_PAGE_FIELDS_SQL),
     (pages.gather_cast, pages.GATHER_CAST_SQL),
+    (events.waitlist_promotion, events.WAITLIST_PROMOTION_SQL),
+    (events.artist_day_clashes, events.ARTIST_DAY_CLASHES_SQL),
+    (events.lineup_booking, events.LINEUP_BOOKING_SQL),
+    (integrity.event_tables_cleanup, integrity.EVENT_TABLES_CLEANUP_SQL),
 ]
 
 
