@@ -24,10 +24,9 @@ def test_plans_stay_in_the_jvm(spark, small_dir, job):
 
 def test_scans_are_pruned_and_filters_pushed(spark, small_dir):
     text = plan_text(movies.movies_by_director(spark, small_dir))
-    assert "ReadSchema: struct<line_no:bigint,director_name:string,movie_title:string," in text
-    assert "language" not in text and "budget" not in text
+    assert "ReadSchema: struct<line_no:bigint,director_name:string,movie_title:string,title_year:string>" in text
     text = plan_text(movies.movies_per_year(spark, small_dir))
-    assert "ReadSchema: struct<line_no:bigint,movie_title:string,title_year:string>" in text
+    assert "ReadSchema: struct<movie_title:string,title_year:string>" in text
     docs = plan_text(documents.docs_in_decade(spark, small_dir))
     assert "ReadSchema: struct<year:int>" in docs
     shows = plan_text(movies.director_titles_raw(spark, small_dir))
