@@ -143,13 +143,16 @@ def blocks(page: str) -> list[Block]:
 
 
 def density(block: Block, body: Block) -> float:
-    """Characters per tag, lowered by a logarithm whose base grows with the share of characters in links."""
+    """Characters per tag, lowered by a logarithm whose base grows with the share of characters in links.
+
+    The base is e at least, also for blocks without links on pages without any.
+    """
     if not block.chars:
         return 0.0
     plain = max(1, block.chars - block.link_chars)
     base = math.log(block.chars / plain * block.link_chars + body.link_chars / max(1, body.chars) * block.chars + math.e)
     ratio = block.chars / max(1, block.link_chars) * block.tags / max(1, block.link_tags)
-    return block.chars / block.tags * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0) if base > 1 else 0.0
+    return block.chars / block.tags * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0)
 
 
 def main_text(page: str | None) -> str:
@@ -157,6 +160,9 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     found = blocks(page)
+    for block in found:
+        # Text that stands directly in a block counts like a child with one tag.
+        block.sum = block.chars * math.log(max(1, block.chars)) if not block.link_chars else 0.0
     for block in reversed(found[1:]):
         parent = found[block.parent]
         parent.chars += block.chars
@@ -173,12 +179,28 @@ def main_text(page: str | None) -> str:
     while found[path[-1]].parent >= 0:
         path.append(found[path[-1]].parent)
     threshold = min(densities[i] for i in path)
-    marked = [i for i in path if found[i].name in ("article", "main")]
-    top = marked[-1] if marked else None
+
+    def belongs(i: int) -> bool:
+        # Sections of one article differ in length, so one with several elements may also match the heart by its sum.
+        return densities[i] >= threshold > 0 or found[i].tags > 2 and found[i].sum >= found[heart].sum / 4 > 0
+
+    marked = [i for i in path if found[i].name in ("article", "main")][-1:]
+    if marked:
+        marked += [i for i, block in enumerate(found) if block.name == "article" and i not in path
+                   and block.parent == found[marked[0]].parent and belongs(i)]
+    else:
+        # Articles below the heart that hold most of its text are the main text without what stands beside them.
+        inside, within = [], [False] * len(found)
+        for i, block in enumerate(found):
+            within[i] = i == heart or block.parent >= 0 and within[block.parent] and block.parent not in inside
+            if within[i] and block.name in ("article", "main"):
+                inside.append(i)
+        if 2 * sum(found[i].chars for i in inside) > found[heart].chars:
+            marked = inside
     taken = [False] * len(found)
     for i, block in enumerate(found):
         above = block.parent >= 0 and taken[block.parent]
-        taken[i] = above or (i == top if marked else i in path[:1] or (i not in path and densities[i] >= threshold > 0))
+        taken[i] = above or (i in marked if marked else i in path[:1] or (i not in path and belongs(i)))
     if not marked:
         # Texts directly on the path, and headings beside it below the body, belong to the article as well.
         for i, block in enumerate(found):

@@ -259,6 +259,16 @@ def test_main_text_leaves_out_the_page_around_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<p", "<body></body>", "</div>x<b")][:2] == ["", ""]
 
 
+def test_main_text_of_pages_without_links_leaves_out_unnamed_boxes():
+    story = "<h1>Title</h1>" + "<p>A paragraph that is long enough to count as text.</p>" * 4
+    text = "Title" + "\nA paragraph that is long enough to count as text." * 4
+    box = "<div class=x7>Our shop closes early today.</div>"
+    for page in (f"<article>{story}</article>{box}", f"{box}<div>{story}</div>"):
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == text
+    assert main_text.main_text(f"<body>{box}<article>{story}</article><article>{story}</article></body>") == f"{text}\n{text}"
+    assert main_text.main_text(f"<body>{box}<div><div>{story}</div><div>{story[:-57]}</div></div></body>").count("paragraph") == 7
+
+
 def test_section_tokens_add_up_and_cross_by_majority(docs):
     path = queries.tokenizer_file(queries.BYTE_RANKS)
     encoding, _ = token_counts.byte_encoding(path)
