@@ -30,7 +30,7 @@ tr ul caption""".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style noscript template textarea title iframe svg math noembed xmp".split())
 # Elements that never belong to the main text, and words in class, id or role that say the same.
-_FURNITURE = set("""head nav aside footer form menu button select dialog object canvas audio video""".split())
+_FURNITURE = set("""head nav aside footer menu button select dialog object canvas audio video""".split())
 _FURNITURE_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer login masthead menu nav navbar navigation newsletter notice notices notification
 pagination popup promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored
@@ -44,29 +44,42 @@ _SCOPES = set("table ul ol dl div article section main body td th blockquote asi
 
 @dataclass
 class Block:
-    """A block element: the counts of its whole subtree, and its texts in page order as (line number, text)."""
+    """A block element: the counts of its whole subtree, and its texts as (line number, place in the page, text)."""
 
     parent: int
     name: str
+    doubtful: bool = False       # a form, or named like furniture
     chars: int = 0
     tags: int = 1
     link_chars: int = 0
     link_tags: int = 0
     sum: float = 0.0
-    texts: list[tuple[int, str]] = field(default_factory=list)
+    texts: list[tuple[int, int, str]] = field(default_factory=list)
 
 
 def _is_furniture(name: str, attributes: str, inside: list[str]) -> bool:
     if name in _FURNITURE or name == "header" and not {"article", "main"} & set(inside):
         return True
-    if len(attributes) < 4 or name in ("html", "body", "article", "main"):
+    return len(attributes) > 3 and name not in ("html", "body", "article", "main") and bool(_HIDDEN.search(f" {attributes}"))
+
+
+def _is_doubtful(name: str, attributes: str, inside: list[str]) -> bool:
+    """Whether an element is furniture unless it turns out to hold the article."""
+    if name == "form":
+        return True
+    if len(attributes) < 4 or name in ("html", "body", "article", "main") or name in _HEADINGS:
+        return False
+    if name == "section" and {"article", "main"} & set(inside):
         return False
     named = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(_FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", named)) or _HIDDEN.search(f" {attributes}"))
+    return bool(_FURNITURE_WORDS.intersection(re.split(r"[^a-z]+", named)))
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks, parents before children, without furniture, scripts and styles."""
+    """The page's blocks, parents before children, without scripts, styles and what is furniture by its tag.
+
+    Doubtful elements are blocks of their own, also inline ones.
+    """
     found = [Block(-1, "html")]
     open_elements: list[tuple[str, int]] = [("html", 0)]     # name, block that its text belongs to
     skipping = -1                                            # depth of the outermost element that is left out
@@ -77,12 +90,12 @@ def blocks(page: str) -> list[Block]:
         nonlocal links
         if skipping < 0 and piece and not piece.isspace():
             block = found[open_elements[-1][1]]
-            block.texts.append((line, piece))
+            block.texts.append((line, at, piece))
             n = len(piece.strip())
             block.chars += n
             block.link_chars += n if links else 0
         elif skipping < 0 and piece:
-            found[open_elements[-1][1]].texts.append((line, " "))
+            found[open_elements[-1][1]].texts.append((line, at, " "))
 
     def close(depth: int) -> None:
         nonlocal links, skipping
@@ -123,18 +136,19 @@ def blocks(page: str) -> list[Block]:
             continue
         owner = open_elements[-1][1]
         if skipping < 0:
-            if _is_furniture(name, attributes, [n for n, _ in open_elements]):
+            inside = [n for n, _ in open_elements]
+            if _is_furniture(name, attributes, inside):
                 if name in _EMPTY:
                     continue
                 skipping = len(open_elements)
-            elif name in _BLOCKS and name not in _EMPTY:
-                found.append(Block(owner, name))
+            elif name not in _EMPTY and ((doubtful := _is_doubtful(name, attributes, inside)) or name in _BLOCKS):
+                found.append(Block(owner, name, doubtful, link_tags=int(name == "a")))
                 owner = len(found) - 1
             else:
                 found[owner].tags += 1
                 found[owner].link_tags += name == "a"
                 if name == "br":
-                    found[owner].texts.append((line, " "))
+                    found[owner].texts.append((line, at, " "))
         if name not in _EMPTY:
             open_elements.append((name, owner))
             links += name == "a"
@@ -155,11 +169,8 @@ def density(block: Block, body: Block) -> float:
     return block.chars / block.tags * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0)
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: references decoded, one line for each block, white space inside a block made one space."""
-    if not page:
-        return ""
-    found = blocks(page)
+def _add_up(found: list[Block]) -> list[float]:
+    """Counts of whole subtrees and sums of the children's densities; returns the density of every block."""
     for block in found:
         # Text that stands directly in a block counts like a child with one tag.
         block.sum = block.chars * math.log(max(1, block.chars)) if not block.link_chars else 0.0
@@ -169,10 +180,52 @@ def main_text(page: str | None) -> str:
         parent.tags += block.tags
         parent.link_chars += block.link_chars
         parent.link_tags += block.link_tags
-    body = found[0]
-    densities = [density(block, body) for block in found]
+    densities = [density(block, found[0]) for block in found]
     for block, own in zip(found[1:], densities[1:]):
         found[block.parent].sum += own
+    return densities
+
+
+def without_furniture(found: list[Block]) -> list[Block]:
+    """The blocks without doubtful elements, except those that hold the page's article.
+
+    A doubtful element wraps the page if it has more text than all that stands
+    outside such elements, and hardly any of that comes before it, or it has
+    the page's article or title.  Comments, which may also be long, follow the
+    text.  With an article or main element outside there is no wrapper.
+    Elements inside a wrapper are judged in the same way.
+    """
+    left_out = {i for i, block in enumerate(found) if block.doubtful}
+    while left_out:
+        outer = [-1] * len(found)                            # outermost doubtful element around each block
+        plain, names = {-1: 0}, {-1: set()}
+        before = {}
+        for i, block in enumerate(found):
+            outer[i] = outer[block.parent] if i else -1
+            if outer[i] < 0 and i in left_out:
+                outer[i], before[i], plain[i], names[i] = i, plain[-1], 0, set()
+            plain[outer[i]] += block.chars - block.link_chars
+            names[outer[i]].add(block.name)
+        most = max(before, key=lambda i: (plain[i], -i))
+        titled = "h1" not in names[-1] and names[most] & {"article", "main", "h1"}
+        if {"article", "main"} & names[-1] or plain[most] <= plain[-1] or not (titled or 20 * before[most] < plain[most]):
+            break
+        left_out.remove(most)
+    place, kept = {-1: -1}, []
+    for i, block in enumerate(found):
+        if i not in left_out and block.parent in place:
+            place[i] = len(kept)
+            block.parent = place[block.parent]
+            kept.append(block)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: references decoded, one line for each block, white space inside a block made one space."""
+    if not page:
+        return ""
+    found = without_furniture(blocks(page))
+    densities = _add_up(found)
     heart = max(range(len(found)), key=lambda i: (found[i].sum, -i))
     # The path from the heart to the body gives the threshold; an article or main element on it is taken whole.
     path = [heart]
@@ -207,10 +260,8 @@ def main_text(page: str | None) -> str:
             if i in path[1:] and densities[i] > 0 or block.name in _HEADINGS and block.parent in path[:-1]:
                 taken[i] = True
     lines: dict[int, list[str]] = {}
-    for block, own in zip(found, taken):
-        if own:
-            for line, piece in block.texts:
-                lines.setdefault(line, []).append(piece)
+    for line, _, piece in sorted((x for block, own in zip(found, taken) if own for x in block.texts), key=lambda x: x[:2]):
+        lines.setdefault(line, []).append(piece)
     made = (" ".join(html.unescape("".join(lines[line])).split()) for line in sorted(lines))
     return "\n".join(line for line in made if line)
 

@@ -269,6 +269,20 @@ def test_main_text_of_pages_without_links_leaves_out_unnamed_boxes():
     assert main_text.main_text(f"<body>{box}<div><div>{story}</div><div>{story[:-57]}</div></div></body>").count("paragraph") == 7
 
 
+def test_main_text_keeps_articles_inside_elements_named_like_furniture():
+    story = "<h1>Title</h1>" + "<p>A paragraph that is long enough to count as text.</p>" * 4
+    text = "Title" + "\nA paragraph that is long enough to count as text." * 4
+    side = "<div class=sidebar>Old posts</div>"
+    notes = "<div id=comments>" + "<p>A reader's opinion, which is about as long as the text.</p>" * 20 + "</div>"
+    for wrapper in ("<div class='site has-sidebar'>", "<div class=content-sidebar-wrap>", "<form action=/>", "<x-app class=has-sidebar>",
+                    "<div class=has-sidebar><form>"):
+        for inner in (story, f"<article>{story}</article>", f"<div>{story}</div>{notes}"):
+            assert main_text.main_text(f"<body><div><a href=/>Skip</a></div>{wrapper}{side}<div>{inner}</div></body>") == text, (wrapper, inner)
+    assert main_text.main_text(f"<body><div>{story}</div>{notes}</body>") == text
+    assert main_text.main_text(f"<body><article>{story}<h2 id=related-work>Related</h2><section id=search><p>How to search.</section>"
+                               f"<div class=share>Share</div></article></body>") == f"{text}\nRelated\nHow to search."
+
+
 def test_section_tokens_add_up_and_cross_by_majority(docs):
     path = queries.tokenizer_file(queries.BYTE_RANKS)
     encoding, _ = token_counts.byte_encoding(path)
