@@ -25,6 +25,8 @@ from marquee.session import new_run_dir
 # The labelled sample that the model is fitted on: so many documents of either label, so many bytes of text.
 SAMPLE_DOCS = 3000
 SAMPLE_BYTES = 12 << 20
+# A longer text adds so many windows of so many characters, evenly spaced, so that the sample always has many documents.
+TEXT_WINDOWS, WINDOW_CHARS = 16, 2000
 
 # A token has one feature for its whole word and one for each of these numbers of leading bytes.
 PREFIXES = (4, 5, 6)
@@ -246,8 +248,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 def training_sample(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """At most SAMPLE_DOCS documents of either label and SAMPLE_BYTES of text, as (text, toxic).
 
-    Documents are taken in the order of a hash of their ids.  A document
-    labelled both ways is left out.
+    Documents are taken in the order of a hash of their ids, long texts in
+    windows.  A document labelled both ways is left out.
     """
     order = F.xxhash64("doc_id")
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
@@ -255,6 +257,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, folder: str) -> DataFram
     chosen = [known.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(SAMPLE_DOCS) for value in (0, 1)]
     chosen = stored(chosen[0].unionByName(chosen[1]), folder, "chosen")
     texts = docs.select("doc_id", F.col("text").cast("string")).join(small_side(chosen), "doc_id")
+    step = (F.char_length("text") - WINDOW_CHARS) / (TEXT_WINDOWS - 1)
+    windows = [F.col("text").substr((step * i).cast("int") + 1, F.lit(WINDOW_CHARS)) for i in range(TEXT_WINDOWS)]
+    long = F.char_length("text") > TEXT_WINDOWS * WINDOW_CHARS
+    texts = texts.withColumn("text", F.when(long, F.concat_ws("\n", *windows)).otherwise(F.col("text")))
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(order, "doc_id", "text"))
     return (stored(texts.where("text is not null"), folder, "sample").withColumn("so_far", so_far)
             .where(F.col("so_far") <= SAMPLE_BYTES).orderBy(order, "doc_id", "text").select("text", "toxic"))

@@ -191,6 +191,14 @@ def test_toxic_documents_are_found_from_held_out_labels(spark):
     assert all(r.score == 0 for r in toxicity.score(docs, None).collect())
 
 
+def test_a_very_long_text_leaves_room_for_others_in_the_training_sample(spark, scratch):
+    ids = spark.range(50).withColumnRenamed("id", "doc_id")
+    longest = ids.orderBy(F.xxhash64("doc_id")).first().doc_id
+    text = F.when(F.col("doc_id") == longest, F.expr("repeat('many words ', 1200000)")).otherwise("few words")
+    sample = toxicity.training_sample(ids.withColumn("text", text), ids.withColumn("toxic", F.col("doc_id") % 2), scratch).collect()
+    assert len(sample) == 50 and 30_000 < max(len(r.text) for r in sample) < 40_000
+
+
 def test_marginals_equal_a_sum_over_all_state_sequences():
     pick = np.random.default_rng(0)
     energy, moves = pick.normal(0, 2, 8), pick.normal(0, 1, (2, 2))
