@@ -6,9 +6,11 @@ one shared vocabulary.  A document's score is the mean over its words of the
 loss under the target model minus the loss under the background model: the
 lower, the more it reads like the target.
 
-Counts cover every document.  Words and word pairs enter the models from a
-relative frequency on, and at most 1/f things can have a relative frequency of
-f or more: the models have a bounded size however large the corpus is.
+Counts cover every document, and every word and word pair that occurs twice is
+in the models, so they grow with the corpus.  They are a stored table of what
+each word and pair adds to a text's losses.  Documents are joined to it by
+their distinct words and pairs; only the most frequent ones, of which there is
+a bounded number, are looked up in memory instead.
 """
 
 from __future__ import annotations
@@ -18,86 +20,75 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import small_side, stored
-from marquee.llm.words import find_words, mix, slices, utf8
+from marquee.llm.words import Words, find_words, mix, slices, utf8
 from marquee.session import new_run_dir
 
-# Least share of all running words that a vocabulary word or a modelled pair has, and least count.
-LEAST_SHARE = 2e-6
+# Least count of a vocabulary word or a modelled pair, at every size of the corpus.
 LEAST_COUNT = 2
+# Words and pairs from this share of all running words on are looked up in memory.
+COMMON_SHARE = 2e-6
 # Weight of a pair's own frequency against that of its second word.
 PAIR_WEIGHT = 0.6
 
-_OTHER = np.uint64(1)            # stands for every word outside the vocabulary
+_START = np.uint64(0)            # stands before a document's first word
 _COUNT_TOKENS = 2_000_000        # tokens that a task counts together before it hands the counts on
 
 
 @dataclass
 class Models:
-    """Sorted hashes of vocabulary words and pairs, with the log loss difference parts of each model."""
+    """What words and pairs add to the losses under target and background, beyond a word outside the vocabulary."""
 
-    words: np.ndarray
-    word_share: np.ndarray       # (2, words + 1): share of each word under target and background; last: other words
-    pairs: np.ndarray
-    pair_share: np.ndarray       # (2, pairs): share of the second word after the first
+    terms: DataFrame             # stored: of (hash), count, target_part, background_part
+    common: np.ndarray           # sorted hashes of the most frequent terms
+    common_parts: np.ndarray     # (2, common + 1): their parts; last: 0 for all others
+    other: np.ndarray            # both losses of a word outside the vocabulary
 
 
-def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each hash in the sorted vocabulary (its length for others), and the hash or that of other words."""
-    at = np.searchsorted(vocabulary, hashes)
-    found = vocabulary[np.minimum(at, len(vocabulary) - 1)] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-    return np.where(found, at, len(vocabulary)), np.where(found, hashes, _OTHER)
+def _words_before(words: Words) -> np.ndarray:
+    before = np.r_[_START, words.hash[:-1]]
+    before[words.first[:-1][words.count > 0]] = _START
+    return before
 
 
-def _pairs(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a slice: its row, its vocabulary index, and the hashes of the word before and of the pair."""
-    words = find_words(*utf8(column), lower=True)
-    index, own = _known(words.hash, vocabulary)
-    before = np.r_[np.uint64(0), own[:-1]]
-    before[words.first[:-1][words.count > 0]] = 0            # a document's first word follows its start
-    return words.row, index, before, mix(before * np.uint64(0x9E3779B97F4A7C15) + own)
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first ^ (second << np.uint64(1) | second >> np.uint64(63))
 
 
-def _counts(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
-    """Occurrences (of) in all documents and in target ones: of words, or of pairs and their first words."""
+def _counts(docs: DataFrame, pairs: bool) -> DataFrame:
+    """Occurrences in all documents and in target ones: of words and document starts (of), or of pairs (first, second)."""
+    names = ["first", "second"] if pairs else ["of"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def emit() -> pa.RecordBatch:
-            keys, wanted = (np.concatenate(x) for x in zip(*held))
-            values, index = np.unique(keys, return_inverse=True)
+            wanted, *parts = (np.concatenate(x) for x in zip(*held))
             held.clear()
+            _, at, index = np.unique(_pair_hash(*parts) if pairs else parts[0], return_index=True, return_inverse=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(np.bincount(index)),
-                 pa.array(np.bincount(index, weights=wanted).astype(np.int64))], ["of", "background", "target"])
+                [*(pa.array(x[at].view(np.int64)) for x in parts), pa.array(np.bincount(index)),
+                 pa.array(np.bincount(index, weights=wanted).astype(np.int64))], [*names, "background", "target"])
 
         for batch in batches:
             for part in slices(batch):
                 wanted = part.column("wanted").to_numpy(zero_copy_only=False)
-                if vocabulary is None:
-                    words = find_words(*utf8(part.column("text")), lower=True)
-                    held.append((words.hash, wanted[words.row]))
+                words = find_words(*utf8(part.column("text")), lower=True)
+                if pairs:
+                    held.append((wanted[words.row], _words_before(words), words.hash))
                 else:
-                    row, _, before, pair = _pairs(part.column("text"), vocabulary)
-                    held += [(pair, wanted[row]), (before, wanted[row])]
-                if sum(len(keys) for keys, _ in held) >= _COUNT_TOKENS:
+                    starts = np.flatnonzero(words.count)
+                    held.append((wanted[np.r_[words.row, starts]], np.r_[words.hash, np.full(len(starts), _START)]))
+                if sum(len(x[0]) for x in held) >= _COUNT_TOKENS:
                     yield emit()
         if held:
             yield emit()
 
-    return (docs.mapInArrow(run, "of long, background long, target long")
-            .groupBy("of").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
-
-
-def _frequent(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and both counts of what is frequent enough; bounded by 1 / LEAST_SHARE rows."""
-    rows = counts.where(F.col("background") >= max(LEAST_COUNT, LEAST_SHARE * total)).toArrow()
-    keys = rows.column("of").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.stack([rows.column("target").to_numpy(), rows.column("background").to_numpy()])[:, order]
+    return (docs.mapInArrow(run, "".join(f"{name} long, " for name in names) + "background long, target long")
+            .groupBy(names).agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
 
 
 def train(docs: DataFrame, target_ids: DataFrame) -> Models:
@@ -106,15 +97,34 @@ def train(docs: DataFrame, target_ids: DataFrame) -> Models:
     ids = stored(target_ids.where("doc_id is not null").select(F.col("doc_id").alias("id")).distinct(), folder, "target")
     docs = (docs.select("doc_id", F.col("text").cast("string")).join(small_side(ids), F.col("doc_id") == F.col("id"), "left")
             .select("text", F.col("id").isNotNull().alias("wanted")))
-    words = stored(_counts(docs, None), folder, "words")
-    totals = words.agg(F.sum("target"), F.sum("background")).first()
-    target, background = (int(x or 0) for x in totals)
-    vocabulary, counts = _frequent(words, background)
-    other = np.array([target, background]) - counts.sum(axis=1)
-    counts = np.concatenate([counts, other[:, None]], axis=1) + 0.5
-    pairs, of_pairs = _frequent(_counts(docs, vocabulary), background)
-    # First words come with the pairs, as hashes of words; a pair's share needs the count of its first word.
-    return Models(vocabulary, counts / counts.sum(axis=1, keepdims=True), pairs, of_pairs.astype(float))
+    words = stored(_counts(docs, pairs=False), folder, "words")
+    known = words.where(F.col("background") >= LEAST_COUNT)
+    sums = [F.sum("target"), F.sum("background"), F.count("*")]
+    total = np.array([x or 0 for x in words.where("of != 0").agg(*sums).first()], float)
+    inside = np.array([x or 0 for x in known.where("of != 0").agg(*sums).first()], float)
+    whole = total[:2] + 0.5 * (inside[2] + 1)
+    other = (total - inside)[:2] + 0.5
+    sides = list(zip(("target", "background"), whole.tolist(), other.tolist()))
+
+    def pair_part(side: str, all_words: float) -> Column:
+        own = F.when(F.col(f"first_{side}") > 0, F.least(F.col(side) / F.col(f"first_{side}"), F.lit(1.0))).otherwise(0.0)
+        return -F.log1p(own * (PAIR_WEIGHT / (1 - PAIR_WEIGHT) * all_words) / (F.col(f"second_{side}") + 0.5))
+
+    of_words = known.where("of != 0").select("of", F.col("background").alias("count"), *[
+        (-F.log((F.col(side) + 0.5) / rest)).alias(f"{side}_part") for side, _, rest in sides])
+    pairs = _counts(docs, pairs=True).where(F.col("background") >= LEAST_COUNT)
+    for place in ("second", "first"):
+        pairs = pairs.join(small_side(known.select(F.col("of").alias(place), *[
+            F.col(side).alias(f"{place}_{side}") for side, _, _ in sides])), place)
+    turned = F.shiftleft("second", 1).bitwiseOR(F.shiftrightunsigned("second", 63))
+    of_pairs = pairs.select(F.col("first").bitwiseXOR(turned).alias("of"), F.col("background").alias("count"), *[
+        pair_part(side, all_words).alias(f"{side}_part") for side, all_words, _ in sides])
+    terms = stored(of_words.unionByName(of_pairs), folder, "terms")
+    common = terms.where(F.col("count") >= max(LEAST_COUNT, COMMON_SHARE * float(total[1]))).toArrow()
+    keys = common.column("of").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    parts = np.stack([common.column(f"{side}_part").to_numpy()[order] for side, _, _ in sides])
+    return Models(terms, keys[order], np.concatenate([parts, np.zeros((2, 1))], axis=1), -np.log((1 - PAIR_WEIGHT) * other / whole))
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
@@ -123,24 +133,43 @@ def score(docs: DataFrame, models: Models) -> DataFrame:
     Losses are means per word in nats.  Texts without words, null ones among
     them, have no losses and no score (null).
     """
-    def looked_up(keys: np.ndarray) -> np.ndarray:
-        at, _ = _known(keys, models.pairs)
-        return np.concatenate([models.pair_share, np.zeros((2, 1))], axis=1)[:, at]
+    common, common_parts, other = models.common, models.common_parts, models.other
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document with its own sums, and one for each of its distinct terms that aren't common."""
         for batch in batches:
             for part in slices(batch):
-                row, index, before, pair = _pairs(part.column("text"), models.words)
-                together, first = looked_up(pair), looked_up(before)
-                own = np.divide(together, first, out=np.zeros_like(together), where=first > 0)
-                loss = -np.log(PAIR_WEIGHT * np.minimum(own, 1) + (1 - PAIR_WEIGHT) * models.word_share[:, index])
-                n = np.bincount(row, minlength=part.num_rows)
-                none = n == 0
-                means = [np.bincount(row, weights=x, minlength=part.num_rows) / np.maximum(n, 1) for x in loss]
+                words = find_words(*utf8(part.column("text")), lower=True)
+                row = np.r_[words.row, words.row]
+                terms = np.r_[words.hash, _pair_hash(_words_before(words), words.hash)]
+                at = np.searchsorted(common, terms)
+                if len(common):
+                    at[common[np.minimum(at, len(common) - 1)] != terms] = len(common)
+                sums = [np.bincount(row, x[at], part.num_rows) + words.count * rest for x, rest in zip(common_parts, other)]
+                key = part.column("row").to_numpy()
+                own = pa.StructArray.from_arrays([part.column("doc_id"), pa.array(words.count), *map(pa.array, sums)],
+                                                 ["doc_id", "n_tokens", "target", "background"])
+                # A document's own row gets a hash that no term has, so that these rows are spread as well.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(mix(key.view(np.uint64) + np.uint64(1)).view(np.int64)),
+                     pa.array(np.ones(len(key), np.int32)), own], ["row", "of", "n", "own"])
+                rare = at == len(common)
+                row, terms = row[rare], terms[rare]
+                order = np.lexsort((terms, row))
+                row, terms = row[order], terms[order]
+                new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (terms[1:] != terms[:-1])][:len(row)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n), *[pa.array(x, mask=none) for x in (*means, means[0] - means[1])]],
-                    ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+                    [pa.array(key[row[new]]), pa.array(terms[new].view(np.int64)),
+                     pa.array(np.diff(np.r_[new, len(row)]).astype(np.int32)), pa.nulls(len(new), own.type)], ["row", "of", "n", "own"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        run, f"doc_id {id_type}, n_tokens long, target_loss double, background_loss double, score double")
+    parts = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string"))
+             .mapInArrow(run, "row long, of long, n int, "
+                              f"own struct<doc_id: {id_type}, n_tokens: long, target: double, background: double>")
+             .join(models.terms.drop("count"), "of", "left").where("own is not null or target_part is not null"))
+    sums = parts.groupBy("row").agg(F.first("own", ignorenulls=True).alias("own"), *[
+        F.coalesce(F.sum(F.col("n") * F.col(f"{side}_part")), F.lit(0.0)).alias(side) for side in ("target", "background")])
+    losses = [F.when(F.col("own.n_tokens") > 0, (F.col(f"own.{side}") + F.col(side)) / F.col("own.n_tokens")).alias(f"{side}_loss")
+              for side in ("target", "background")]
+    return (sums.select("own.doc_id", "own.n_tokens", *losses)
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))

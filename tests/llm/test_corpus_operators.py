@@ -315,6 +315,28 @@ def test_texts_like_the_target_score_lower(docs, spark):
     assert max(s for i, s in scores.items() if i % 2) < min(s for i, s in scores.items() if i % 2 == 0)
 
 
+def test_losses_equal_a_plain_count_also_for_rare_words(docs, spark, monkeypatch):
+    """With a high limit for common terms, words and pairs that occur twice are found by the join."""
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0.01)
+    texts = {r.doc_id: re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "").split(" ") for r in docs.where("doc_id < 160").collect()}
+    texts |= {7000: ["rare", "pair", "once"], 7001: ["rare", "pair"]}
+    made_up = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    models = language_model.train(made_up, made_up.where("doc_id % 2 = 0").select("doc_id"))
+    got = {r.doc_id: r for r in language_model.score(made_up, models).collect()}
+    everywhere = collections.Counter(w for t in texts.values() for w in t)
+    pairs = collections.Counter(p for t in texts.values() for p in zip(["", *t], t))
+    known = {w for w, n in everywhere.items() if n > 1}
+    for side, chosen in (("target_loss", [t for i, t in texts.items() if i % 2 == 0]), ("background_loss", list(texts.values()))):
+        words = collections.Counter(w if w in known else None for t in chosen for w in t)
+        first = collections.Counter(w for t in chosen for w in ["", *t])
+        both = collections.Counter(p for t in chosen for p in zip(["", *t], t) if pairs[p] > 1)
+        whole = words.total() + 0.5 * (len(known) + 1)
+        for i, t in texts.items():
+            losses = [-np.log(0.6 * (both[a, b] / first[a] if first[a] else 0) + 0.4 * (words[b if b in known else None] + 0.5) / whole)
+                      for a, b in zip(["", *t], t)]
+            assert got[i][side] == pytest.approx(np.mean(losses)), (side, i)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     path = queries.tokenizer_file(queries.TOKENIZER)
