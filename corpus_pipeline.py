@@ -10,9 +10,10 @@ is packed into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm import mixing, near_duplicates, packing, queries, repetition, toxicity
-from marquee.llm.tables import corpus_table, stored, without_ids
+from marquee.llm.tables import corpus_table, small_side, stored
 from marquee.session import new_run_dir
 
 
@@ -25,8 +26,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return without_ids(docs, stored(copies, new_run_dir(spark, "near-duplicates"), "copies")).select(docs.columns)
+    """One row of each group stays, that with the smallest doc_id; rows count by themselves, whatever their doc_id."""
+    folder = new_run_dir(spark, "near-duplicates")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder, "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), folder, "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy(F.coalesce("component_id", "_row").alias("group"))
+            .agg(first.alias("first")).select("first._row"))
+    copies = stored(groups.select("_row").join(kept, "_row", "left_anti"), folder, "copies")
+    return rows.join(small_side(copies), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

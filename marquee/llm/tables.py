@@ -36,11 +36,6 @@ def small_side(ids: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= rows else ids
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't in ``ids`` (a stored table with a column doc_id); null ids stay."""
-    return docs.join(small_side(ids), "doc_id", "left_anti")
-
-
 def rows_where(docs: DataFrame, verdict: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """The rows of ``docs`` for which ``verdict``, given a slice of them, is true; all columns stay as they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -347,6 +347,14 @@ def test_empty_tables_give_empty_results(docs):
         assert result.count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    import corpus_pipeline
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, one), (5, three), (7, None), (7, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=repr) == sorted([(1, one), (None, two), (5, three), (7, None), (7, None)], key=repr)
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     import corpus_pipeline
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
