@@ -9,22 +9,17 @@ sequences first, and a piece is cut where no set of whole ones fills the room.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress, islice
-from operator import not_
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from marquee.llm.encoding import WordEncoder
 from marquee.llm.words import slices
 
 SEQUENCE = 4096
@@ -34,86 +29,6 @@ PAD = 0
 SLACK = 8
 # Tokens packed together: a task holds about so many at a time.
 WINDOW_TOKENS = 4_000_000
-# Words whose tokens a Python worker remembers.
-KNOWN_WORDS = 600_000
-
-
-class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space and so encodes word by word.
-
-    A word met before isn't encoded again.  Ids are little-endian unsigned 32-bit numbers.
-    """
-
-    _encoders: dict[str, WordEncoder] = {}
-
-    def __init__(self, path: str) -> None:
-        # Every core has a task of its own; more threads would only take turns with them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.whole = Tokenizer.from_file(path)
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = None
-        self.special = [t.content.lower() for t in self.whole.get_added_tokens_decoder().values()]
-        vocabulary = self.whole.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        apart = [i for word in ("Some", "words.") for i in self.whole.encode(word, add_special_tokens=False).ids]
-        if self.whole.encode("Some \n words.", add_special_tokens=False).ids != apart:
-            raise ValueError("packing needs a tokenizer that drops white space")
-
-    @classmethod
-    def of(cls, path: str) -> WordEncoder:
-        """The worker's encoder for this file, kept between tasks."""
-        if path not in cls._encoders:
-            cls._encoders[path] = cls(path)
-        return cls._encoders[path]
-
-    def _one_by_one(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _as_one_text(self, words: list[str], parts: list[int]) -> list[bytes]:
-        """Ids of normalized words; ``parts`` says into how many parts the tokenizer cuts each before it looks for tokens.
-
-        Encoding one text takes half the time of encoding its words; tokens that close a part show where to cut the result.
-        """
-        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        closed = np.flatnonzero(self.closes[ids])
-        if len(closed) != sum(parts):   # this vocabulary doesn't mark where parts close
-            return self._one_by_one(self.plain, words)
-        ends, joined = (4 * closed[np.cumsum(parts) - 1] + 4).tolist(), ids.tobytes()
-        return [joined[i:j] for i, j in zip([0, *ends], ends)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8") for w in words]
-        joined = self.whole.normalizer.normalize_str(" ".join(texts)) if self.whole.normalizer else " ".join(texts)
-        normal = joined.split(" ")
-        if len(normal) != len(texts) or any(s in joined for s in self.special):   # other white space, or a special token's text
-            self.known.update(zip(words, self._one_by_one(self.whole, texts)))
-            return
-        plain, parts, other = [], [], []
-        for at, text in enumerate(normal):
-            letters = text.rstrip(punctuation)
-            if letters.isalpha():
-                plain.append(at)
-                parts.append(1 if len(letters) == len(text) else 2)
-            else:
-                other.append(at)
-        if plain:
-            self.known.update(zip([words[at] for at in plain], self._as_one_text([normal[at] for at in plain], parts)))
-        self.known.update(zip([words[at] for at in other], self._one_by_one(self.plain, [normal[at] for at in other])))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; a null text has none."""
-        split = [t.encode("utf-8").split() if t else [] for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        new = sorted({word for words, own in zip(split, found) for word in compress(words, map(not_, own))})
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            # The words met first are the common ones.
-            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        for at in range(0, len(new), 2000):
-            self._learn(new[at:at + 2000])
-        known = self.known
-        return [b"".join([ids or known[word] for word, ids in zip(words, own)]) for words, own in zip(split, found)]
 
 
 def fill(room: int, counts: dict[int, int]) -> dict[int, int]:
@@ -233,7 +148,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False)
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
             for part in slices(batch):
-                encoded = [t + close for t in encoder.encode(part.column("text").to_pylist())]
+                encoded = [own.tobytes() + close for own in encoder.encode_each(part.column("text"))]
                 ids += part.column("doc_id").to_pylist()
                 tokens += encoded
                 sizes += sum(map(len, encoded)) // 4

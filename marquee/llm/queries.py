@@ -2,7 +2,7 @@
 
 A corpus folder holds the Parquet tables documents (doc_id, text, lang,
 source, n_chars), labels (doc_id, quality, toxic), embeddings (vec_id,
-embedding) and pages (page_id, url, html).
+embedding), pages (page_id, url, html) and benchmark (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (language_model, main_text, mixing, near_duplicates, neighbours, packing, repetition, token_counts,
-                         toxicity, warc)
+from marquee.llm import (divergence, language_model, main_text, mixing, near_duplicates, neighbours, packing, repetition, search,
+                         token_counts, token_files, toxicity, warc)
 from marquee.llm.tables import corpus_table
+from marquee.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -91,3 +92,20 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every web page archived as a WARC record and read back."""
     return warc.archived_pages(corpus_table(spark, corpus_dir, "pages"))
+
+
+def source_divergence(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return divergence.source_divergence(corpus_table(spark, corpus_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(corpus_table(spark, corpus_dir, "documents"), corpus_table(spark, corpus_dir, "benchmark"))
+
+
+def token_archive(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Token ids of every document written to binary files; what reading them back gives."""
+    path = f"{new_run_dir(spark, 'token-archive')}/archive"
+    token_files.write_token_files(corpus_table(spark, corpus_dir, "documents"), tokenizer_file(TOKENIZER), path)
+    return token_files.read_token_files(spark, path, with_ids=False)

@@ -21,12 +21,18 @@ SLICE_BYTES = 1 << 20
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
+# Bytes that separate terms: all of ASCII but its letters, and digits where they count.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
+NOT_LETTERS_OR_DIGITS = NOT_LETTERS.copy()
+NOT_LETTERS_OR_DIGITS[48:58] = False
+
 # Odd multiplier of the word hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER_A_TO_Z = np.arange(256)
-_LOWER_A_TO_Z[65:91] += 32
+A_TO_Z_LOWER = np.arange(256, dtype=np.uint8)
+A_TO_Z_LOWER[65:91] += 32
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -124,12 +130,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     closes[cuts - 1] = inside[cuts - 1]
     start = np.flatnonzero(opens)
     end = np.flatnonzero(closes) + 1
-    values = _BYTE_VALUES[_LOWER_A_TO_Z] if lower else _BYTE_VALUES
+    values = _BYTE_VALUES[A_TO_Z_LOWER] if lower else _BYTE_VALUES
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(values[data] * _powers(_BASE, n), out=sums[1:])
     return Words(start, end, np.searchsorted(start, offsets), sums)
 
 
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... (count[0] numbers), then the same for start[1], and so on."""
+    ends = np.cumsum(count)
+    return np.repeat(start - (ends - count), count) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def characters_before(data: np.ndarray) -> np.ndarray:
     """Code points before each byte position, one more position than bytes."""
     before = np.zeros(len(data) + 1, dtype=np.int64)
