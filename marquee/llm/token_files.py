@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm.encoding import WordEncoder
 from marquee.llm.tables import stored
@@ -92,18 +93,21 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
     it.  Texts are encoded whole.  Documents without an id come first, and
     rows that share an id follow one another.  Ids of documents are integers.
     """
+    # Most vocabularies fit in 16 bits, which halves what is stored and shuffled on the way.
+    kind = "<u2" if max(Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else "<u4"
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, close = WordEncoder.of(tokenizer_path), np.array([END_OF_DOCUMENT], dtype="<u4")
         for batch in batches:
             for part in slices(batch):
-                ids = [np.r_[own, close].tobytes() for own in encoder.encode_each(part.column("text"))]
+                ids = [np.r_[own, close].astype(kind).tobytes() for own in encoder.encode_each(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for own in batch.column("ids"):
-                found = np.bincount(np.frombuffer(own.as_buffer(), dtype="<u4"))
+                found = np.bincount(np.frombuffer(own.as_buffer(), dtype=kind))
                 total = np.pad(total, (0, max(0, len(found) - len(total))))
                 total[:len(found)] += found
         used = np.flatnonzero(total)
@@ -124,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
         for batch in batches:
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 doc_ids.append(doc_id)
-                ids.append(np.frombuffer(own.as_buffer(), dtype="<u4"))
+                ids.append(np.frombuffer(own.as_buffer(), dtype=kind))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield pa.RecordBatch.from_arrays([pa.array([_block(doc_ids, ids, rank)])], ["block"])
