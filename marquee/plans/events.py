@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import admission, bookings, reports
+from marquee.operators import admission, bookings, recommendations, reports
 from marquee.session import new_run_dir, run_together, write_once
 from marquee.sources.tables import read_tables
 from marquee.sources.views import register_views
@@ -78,6 +78,12 @@ def waitlist_promotion(spark: SparkSession, tables_dir: str, out_dir: str | None
     return waiting
 
 
+def activity_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The other activities to recommend to each activity's attendees, by shared audience."""
+    t, pairs = _admitted(spark, tables_dir)
+    return recommendations.similar_activities(pairs, t["shows"], k)
+
+
 def artist_day_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an artist is due at more than one venue."""
     t = read_tables(spark, tables_dir, "bookings", "shows")
@@ -219,6 +225,17 @@ ATTENDANCE_ADMISSION_SQL = (
     "SELECT request_id, show_id, attendee_id, reason IS NULL AS admitted, reason FROM ("
     + ATTENDANCE_ADMISSION_SQL + ")")
 
+ACTIVITY_RECOMMENDATIONS_SQL = ADMITTED_PAIRS_CTE + """
+, audience AS (SELECT DISTINCT activity_id, attendee_id FROM admitted JOIN shows USING (show_id)),
+sizes AS (SELECT activity_id, count(*) AS n FROM audience GROUP BY activity_id),
+common AS (SELECT a.activity_id, b.activity_id AS other_activity_id, count(*) AS shared
+  FROM audience a JOIN audience b ON a.attendee_id = b.attendee_id AND a.activity_id <> b.activity_id GROUP BY ALL),
+scored AS (SELECT c.*, shared / (s.n + o.n - shared) AS similarity FROM common c
+  JOIN sizes s ON s.activity_id = c.activity_id JOIN sizes o ON o.activity_id = other_activity_id),
+placed AS (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY similarity DESC, other_activity_id) AS rank FROM scored)
+SELECT activity_id, rank, other_activity_id, shared, similarity FROM placed WHERE rank <= 5
+"""
+
 SOLD_OUT_SHOWS_SQL = ADMITTED_PAIRS_CTE + """
 , counts AS (SELECT show_id, count(*) AS attendees FROM admitted GROUP BY show_id)
 SELECT s.show_id, s.name AS show_name, c.attendees, v.capacity

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import graph as gr
+from marquee.operators.influence import influence
 from marquee.session import new_run_dir, run_together
 from marquee.sources.tables import read_table
 
@@ -54,6 +55,18 @@ def actor_distances(spark: SparkSession, tables_dir: str, focus: str = FOCUS) ->
     return gr.distances(spark, vertices, adj, focus, f"{out_dir}/search")
 
 
+def actor_influence(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well every actor is linked, through many films, to other well-linked actors.
+
+    Writes the graph and each round of the search below ``out_dir``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "actor_influence")
+    vertices, edges = _graph(spark, tables_dir, out_dir)
+    scores = influence(vertices, edges, f"{out_dir}/search")
+    return (scores.where(gr.vertex_kind(F.col("id")) == gr.ACTOR)
+            .select(gr.vertex_name(F.col("id")).alias("actor"), "score"))
+
+
 def ego_graph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EGO_DEPTH) -> DataFrame:
     """Vertices within ``depth`` of ``focus`` with their neighbours inside that set."""
     out_dir = new_run_dir(spark, "ego_graph")
