@@ -253,37 +253,69 @@ def _load_parents(name: str) -> set[str]:
     return parents
 
 
-def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the seven event tables parents first and enforce every rule.
+def _decided_requests(requests: DataFrame, stored: DataFrame | None, parents: dict[str, DataFrame]) -> DataFrame:
+    """Attendance requests after admission, with ``copies``, ``reason`` and ``outcome``.
+
+    ``stored`` requests hold their seats and count as admitted before.  Copies
+    of an accepted request are quarantined as ``repeated_request``.
+    """
+    key = ["request_id", "show_id", "attendee_id"]
+    prior = taken = None
+    if stored is not None:
+        # Only the pairs and shows that are asked for again.
+        prior = stored.select("show_id", "attendee_id").join(requests, ["show_id", "attendee_id"], "left_semi")
+        taken = (stored.join(requests.select("show_id").distinct(), "show_id", "left_semi")
+                 .groupBy("show_id").agg(F.count(F.lit(1)).alias("taken")))
+    decided = admission.admit(requests, parents["shows"], parents["venues"], parents["attendees"], prior, prior_taken=taken)
+    copies = requests.groupBy(*key).agg(F.min("requested_at").alias("requested_at"), F.count(F.lit(1)).alias("_n"))
+    extra = F.col("_extra") == 1
+    return (decided.join(copies, key)
+            .withColumn("_extra", F.explode(F.when(F.col("admitted") & (F.col("_n") > 1), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+            .select(*key, "requested_at",
+                    F.when(extra, F.col("_n") - 1).when(F.col("admitted"), F.lit(1)).otherwise(F.col("_n")).cast("bigint").alias("copies"),
+                    F.when(extra, F.lit("repeated_request")).otherwise(F.col("reason")).alias("reason"),
+                    F.when(F.col("admitted") & ~extra, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("outcome")))
+
+
+def load_delivery(spark: SparkSession, delivery: dict[str, DataFrame], out_dir: str,
+                  stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load a delivery of the seven event tables, parents first, and enforce every rule.
 
     Tables without an unloaded parent are loaded together (venues,
     activities, artists and attendees, then shows and bookings, then
     attendance).
 
     Per table, in load order: column rules (and contact rules for attendees),
-    references to the *accepted* parent rows, the date rule for shows, then
-    the primary key (the first row per key wins).  Attendance requests then go
-    through admission against the accepted shows, venues and attendees.
+    references to *accepted* parent rows, stored or new, the date rule for
+    shows, keys that are stored already, then the primary key among the new
+    rows (the first row per key wins).  Attendance requests then go through
+    admission against the seats that stored ones left.
+
     Each table is written once, split by outcome: ``<table>/outcome=accepted``
     and ``<table>/outcome=quarantine``, the latter with the first failure and
-    the number of copies.  Returns (table_name, reason, rows): a null reason
-    counts accepted rows.
+    the number of copies.  ``published`` is written last: without it
+    ``stored_tables`` refuses the folder, so a delivery counts as a whole or
+    not at all.  A stopped run continues when started again with the same
+    ``out_dir``.  Returns (table_name, reason, rows): a null reason counts
+    accepted rows.
     """
-    out_dir = out_dir or new_run_dir(spark, "event_tables_load")
-    raw = read_tables(spark, tables_dir, *EVENT_TABLES)
     accepted: dict[str, DataFrame] = {}
     written: dict[str, DataFrame] = {}
 
     def load(name: str) -> DataFrame:
+        held = stored[name] if stored else None
+        parents = {parent: df.unionByName(stored[parent]) if stored else df for parent, df in accepted.items()}
         if name == "attendance":
-            decided = admission.admit(raw["attendance"], accepted["shows"], accepted["venues"], accepted["attendees"])
-            tagged = decided.select("request_id", "show_id", "attendee_id", F.lit(1).cast("bigint").alias("copies"),
-                                    "reason", F.when(F.col("admitted"), F.lit("accepted"))
-                                    .otherwise(F.lit("quarantine")).alias("outcome"))
+            tagged = _decided_requests(delivery[name], held, parents)
         else:
-            tagged = _enforce_keys(name, _checked(name, raw[name], accepted))
-        tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{name}")
-        return spark.read.parquet(f"{out_dir}/{name}")
+            rows = _checked(name, delivery[name], parents)
+            if held is not None:
+                key = ig.PRIMARY_KEYS[name]
+                rows = (rows.join(held.select(*key).distinct().withColumn("_held", F.lit(True)), key, "left")
+                        .withColumn("reason", F.coalesce("reason", F.when(F.col("_held"), F.lit("stored_key")))).drop("_held"))
+            tagged = _enforce_keys(name, rows)
+        write_once(tagged, f"{out_dir}/{name}", "outcome")
+        return spark.read.schema(tagged.schema).parquet(f"{out_dir}/{name}")
 
     # Tables whose parents are all loaded are written together, as concurrent
     # Spark jobs: the small parent tables share the cluster instead of queueing.
@@ -296,14 +328,37 @@ def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None
             # Every job of the wave finishes before the next wave sees its tables.
             for name, df in list(zip(wave, pool.map(load, wave))):
                 written[name] = df
-                accepted[name] = df.filter(F.col("outcome") == "accepted").drop("outcome", "copies", "reason")
+                accepted[name] = df.filter(F.col("outcome") == "accepted").select(*SCHEMAS[name].names)
             pending = [name for name in pending if name not in wave]
-    parts = [df.groupBy("reason").agg(F.sum("copies").alias("rows"))
-             .select(F.lit(name).alias("table_name"), "reason", "rows") for name, df in written.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = reduce(DataFrame.unionByName, [
+        df.groupBy("reason").agg(F.sum("copies").alias("rows")).select(F.lit(name).alias("table_name"), "reason", "rows")
+        for name, df in written.items()])
+    write_once(counts, f"{out_dir}/published")
+    return spark.read.schema(counts.schema).parquet(f"{out_dir}/published")
+
+
+def stored_tables(spark: SparkSession, *loads: str) -> dict[str, DataFrame]:
+    """The accepted rows of all seven tables from the folders of completed loads."""
+    for folder in loads:
+        spark.read.parquet(f"{folder}/published")       # raises for a load that was stopped
+    return {name: reduce(DataFrame.unionByName, [
+        spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS[name])}, outcome string")
+        .parquet(f"{folder}/{name}").where("outcome = 'accepted'").drop("outcome") for folder in loads]) for name in EVENT_TABLES}
+
+
+def event_tables_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven event tables into a new store; see ``load_delivery``."""
+    return load_delivery(spark, read_tables(spark, tables_dir, *EVENT_TABLES), out_dir or new_run_dir(spark, "event_tables_load"))
+
+
+def append_delivery(spark: SparkSession, loads: list[str], delivery: dict[str, DataFrame], out_dir: str | None = None) -> DataFrame:
+    """Add a later delivery of all seven tables to what the folders ``loads`` hold.
+
+    Stored rows are neither changed nor written again: the delivery becomes
+    one more folder for ``stored_tables``.  Delivering the same rows twice
+    adds nothing.
+    """
+    return load_delivery(spark, delivery, out_dir or new_run_dir(spark, "event_tables_append"), stored_tables(spark, *loads))
 
 
 CHECK_COLUMNS_SQL = """

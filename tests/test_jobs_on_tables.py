@@ -131,11 +131,12 @@ def test_validated_load_keeps_laws(spark, request, tables):
         accepted = spark.read.parquet(f"{out}/{table}/outcome=accepted")
         key = integrity.ig.PRIMARY_KEYS[table]
         assert accepted.count() == accepted.select(*key).distinct().count()
-    requests = con.execute("SELECT count(DISTINCT request_id) FROM attendance").fetchall()[0][0]
+    requests = con.execute("SELECT count(*) FROM attendance").fetchall()[0][0]
     assert sum(n for (t, _), n in summary.items() if t == "attendance") == requests
     seated = spark.read.parquet(f"{out}/attendance/outcome=accepted")
+    assert seated.where("requested_at IS NULL").isEmpty()
     assert seated.count() == seated.select("show_id", "attendee_id").distinct().count()
     reasons = {r for (_, r) in summary if r is not None}
     assert reasons <= {"not_null", "length", "capacity", "fee", "email", "phone_digits", "phone_length",
                        "missing_venues", "missing_activities", "missing_artists", "before_activity",
-                       "duplicate_key", "unknown_show", "unknown_attendee", "duplicate", "full"}
+                       "duplicate_key", "unknown_show", "unknown_attendee", "duplicate", "full", "repeated_request"}
