@@ -169,8 +169,14 @@ def show_balance_as_written(pairs: DataFrame, shows: DataFrame, venues: DataFram
             .orderBy("year", F.col("balance").desc_nulls_last(), "show_id"))
 
 
-def refresh_sold_out(attendance: DataFrame, shows: DataFrame, venues: DataFrame) -> DataFrame:
-    """Sold-out flags recomputed from the stored attendance, next to the stored flags."""
+def refresh_sold_out(attendance: DataFrame, shows: DataFrame, venues: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """Sold-out flags recomputed from the stored attendance, next to the stored flags.
+
+    Only shows listed in ``touched`` (show_id) are counted, if it is given.
+    """
+    if touched is not None:
+        ids = touched.select("show_id").distinct()
+        attendance, shows = (df.join(ids, "show_id", "left_semi") for df in (attendance, shows))
     counts = attendance.groupBy("show_id").agg(F.count_distinct("attendee_id").alias("attendees"))
     flags = (shows.select("show_id", "venue_id", F.col("sold_out").alias("stored"))
              .join(venues.select("venue_id", "capacity"), "venue_id", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import graph as gr
+from marquee.operators.core import core_numbers
 from marquee.operators.influence import influence
 from marquee.session import new_run_dir, run_together
 from marquee.sources.tables import read_table
@@ -67,6 +68,18 @@ def actor_influence(spark: SparkSession, tables_dir: str, out_dir: str | None =
             .select(gr.vertex_name(F.col("id")).alias("actor"), "score"))
 
 
+def actor_core(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How deep every actor sits among actors who are all linked to each other by common films.
+
+    Two actors are linked if some line of the movie rows names both.
+    """
+    out_dir = out_dir or new_run_dir(spark, "actor_core")
+    casts = read_table(spark, tables_dir, "movie_rows").select(F.array_compact(F.array_distinct(F.array(*gr.ACTOR_COLUMNS))).alias("cast"))
+    credits = casts.select(F.explode("cast").alias("id"), "cast")
+    links = credits.select("id", F.explode("cast").alias("other")).where("id != other").distinct()
+    return core_numbers(credits.select("id").distinct(), links, f"{out_dir}/search").withColumnRenamed("id", "actor")
+
+
 def ego_graph(spark: SparkSession, tables_dir: str, focus: str = FOCUS, depth: int = EGO_DEPTH) -> DataFrame:
     """Vertices within ``depth`` of ``focus`` with their neighbours inside that set."""
     out_dir = new_run_dir(spark, "ego_graph")

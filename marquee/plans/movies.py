@@ -8,10 +8,13 @@ state the same results over a table named ``movie_rows``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import movies as mv
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, run_together
+from marquee.sources import csv
 from marquee.sources import extract as ex
+from marquee.sources.collections import materialize
 from marquee.sources.tables import MOVIE_CSV_COLUMNS, read_table
 
 DIRECTOR = "Sanel Gorbel"
@@ -36,6 +39,20 @@ def movies_clean_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/movies")
 
 
+def import_movie_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the movie CSV from the files in ``path``: every line as text, numbered from 1 in file order.
+
+    Writes ``raw``, the lines as they are, and ``typed``, the same files with
+    one inferred type per column; returns the stored lines.
+    """
+    out_dir = out_dir or new_run_dir(spark, "movie_csv_import")
+    lines = csv.read_raw(spark, path, MOVIE_CSV_COLUMNS, multi_line=True)
+    raw, _ = run_together(
+        lambda: materialize(lines.select((F.col("line_no") - 1).alias("position"), *MOVIE_CSV_COLUMNS), f"{out_dir}/raw"),
+        lambda: materialize(csv.read_inferred(spark, path, multi_line=True), f"{out_dir}/typed"))
+    return raw
+
+
 def movie_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five-field pipe-separated extract of the clean movies; read it back."""
     out_dir = out_dir or new_run_dir(spark, "movie_extract")

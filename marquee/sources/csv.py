@@ -29,16 +29,18 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return first
 
 
-def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """All-text rows of a UTF-8 CSV with a header, plus ``line_no`` in file order.
 
     ``line_no`` counts the header as line 1, so the first data line is 2;
     several files are numbered one after another in path order.  An
     unreadable or missing path raises instead of yielding an empty table.
+    With ``multi_line``, values may hold line breaks; such files are read
+    whole, so large tables should come as many files.
     """
     columns = columns or header_of(spark, path)
     rows = (spark.read.schema(_strings(columns)).option("header", "true").option("escape", '"')
-            .option("encoding", "UTF-8").csv(path)
+            .option("encoding", "UTF-8").option("multiLine", multi_line).csv(path)
             .withColumn("_file", F.input_file_name())
             .withColumn("_start", F.input_file_block_start())
             .withColumn("_pos", F.monotonically_increasing_id()))
@@ -50,9 +52,10 @@ def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None) -
     return numbered.select(line_no, *columns)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV with a header, each column's type inferred from its values."""
-    return spark.read.option("header", "true").option("inferSchema", "true").option("escape", '"').csv(path)
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("escape", '"')
+            .option("multiLine", multi_line).csv(path))
 
 
 def load_table(spark: SparkSession, path: str, schema: T.StructType,
