@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import admission, bookings, recommendations, reports
+from marquee.operators import admission, booking_curve, bookings, recommendations, reports
 from marquee.session import new_run_dir, run_together, write_once
 from marquee.sources.tables import read_tables
 from marquee.sources.views import register_views
@@ -84,6 +84,13 @@ def activity_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -
     return recommendations.similar_activities(pairs, t["shows"], k)
 
 
+def show_booking_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seats taken, given back and held per show and day, and the peak so far."""
+    t, pairs = _admitted(spark, tables_dir)
+    cancellations = read_tables(spark, tables_dir, "cancellations")["cancellations"]
+    return booking_curve.booking_curve(booking_curve.seat_times(pairs, t["attendance"], cancellations))
+
+
 def artist_day_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an artist is due at more than one venue."""
     t = read_tables(spark, tables_dir, "bookings", "shows")
@@ -236,6 +243,21 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY simila
 SELECT activity_id, rank, other_activity_id, shared, similarity FROM placed WHERE rank <= 5
 """
 
+SHOW_BOOKING_CURVE_SQL = ADMITTED_PAIRS_CTE + """
+, seats AS (SELECT a.show_id, a.attendee_id, r.requested_at AS taken_at,
+    (SELECT min(cancelled_at) FROM cancellations c
+     WHERE c.show_id = a.show_id AND c.attendee_id = a.attendee_id AND c.cancelled_at > r.requested_at) AS returned_at
+  FROM admitted a JOIN (SELECT DISTINCT request_id, requested_at FROM attendance) r ON r.request_id = a.first_request),
+moves AS (SELECT show_id, taken_at AS moment, 1 AS taken, 0 AS returned FROM seats
+  UNION ALL SELECT show_id, returned_at, 0, 1 FROM seats WHERE returned_at IS NOT NULL),
+moments AS (SELECT show_id, moment, sum(taken) AS taken, sum(returned) AS returned FROM moves GROUP BY ALL),
+running AS (SELECT *, sum(taken - returned) OVER (PARTITION BY show_id ORDER BY moment) AS held FROM moments),
+peaks AS (SELECT *, max(held) OVER (PARTITION BY show_id ORDER BY moment) AS peak FROM running)
+SELECT show_id, CAST(moment AS DATE) AS day, CAST(sum(taken) AS BIGINT) AS taken, CAST(sum(returned) AS BIGINT) AS returned,
+  CAST(arg_max(held, moment) AS BIGINT) AS held, CAST(max(peak) AS BIGINT) AS peak
+FROM peaks GROUP BY ALL
+"""
+
 SOLD_OUT_SHOWS_SQL = ADMITTED_PAIRS_CTE + """
 , counts AS (SELECT show_id, count(*) AS attendees FROM admitted GROUP BY show_id)
 SELECT s.show_id, s.name AS show_name, c.attendees, v.capacity

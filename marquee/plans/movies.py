@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import movies as mv
+from marquee.operators.title_links import link_titles
 from marquee.session import new_run_dir, run_together
 from marquee.sources import csv
 from marquee.sources import extract as ex
@@ -53,6 +54,11 @@ def import_movie_csv(spark: SparkSession, path: str, out_dir: str | None = None)
     return raw
 
 
+def film_title_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film document of each clean movie, found even if the titles are spelled slightly differently."""
+    return link_titles(_clean(spark, tables_dir), read_table(spark, tables_dir, "movie_docs"))
+
+
 def movie_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five-field pipe-separated extract of the clean movies; read it back."""
     out_dir = out_dir or new_run_dir(spark, "movie_extract")
