@@ -28,14 +28,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """One row of each group stays, that with the smallest doc_id; rows count by themselves, whatever their doc_id."""
     folder = new_run_dir(spark, "near-duplicates")
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), folder, "rows")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("doc")), folder, "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "doc.text"))
     groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), folder, "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
-    kept = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy(F.coalesce("component_id", "_row").alias("group"))
+    kept = (groups.join(rows.select("_row", "doc.doc_id"), "_row").groupBy(F.coalesce("component_id", "_row").alias("group"))
             .agg(first.alias("first")).select("first._row"))
     copies = stored(groups.select("_row").join(kept, "_row", "left_anti"), folder, "copies")
-    return rows.join(small_side(copies), "_row", "left_anti").select(docs.columns)
+    return rows.join(small_side(copies), "_row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -56,7 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder; returns the packed pieces."""
+    """Apply all stages to the documents of a corpus folder; returns the packed pieces.
+
+    Documents with a null or empty text have no words, so the quality rules
+    drop them; texts of any length are judged and packed whole.  Further
+    columns are carried along up to packing.
+    """
     docs, folder = corpus_table(spark, corpus_dir, "documents"), new_run_dir(spark, "corpus")
     for at, (_, stage) in enumerate(STAGES):
         docs = stored(stage(spark, docs, corpus_dir), folder, f"stage-{at + 1}")
