@@ -355,6 +355,13 @@ def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
     assert sorted(map(tuple, left), key=repr) == sorted([(1, one), (None, two), (5, three), (7, None), (7, None)], key=repr)
 
 
+def test_pipeline_keeps_further_columns_as_they_are(spark):
+    import corpus_pipeline
+    rows = [(1, "one two three", "X"), (2, "one two three", "Y"), (3, "other words here", None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, _row string"), "")
+    assert left.columns == ["doc_id", "text", "_row"] and sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     import corpus_pipeline
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
