@@ -77,6 +77,23 @@ def test_large_groups_are_compared_block_by_block_with_the_same_result(docs, mon
     assert sorted(near_duplicates.near_duplicates(docs).select("doc_id", "component_id").collect(), key=repr) == whole
 
 
+def test_pairs_in_a_crowded_region_are_found_by_other_parts_of_their_signatures():
+    """Made-up signatures: pairs agree in three quarters of their values, and all rows in those that make a region."""
+    pick = np.random.default_rng(1)
+    one = pick.integers(0, 1 << 16, (3000, 96), dtype=np.uint16)
+    rows = np.concatenate([one, np.where(pick.random(one.shape) < 0.75, one, pick.integers(0, 1 << 16, one.shape, dtype=np.uint16))])
+    rows[:, :near_duplicates.LEAST_DEPTH] = 7
+    rows = rows[:, :near_duplicates.DEPTH], rows.astype(np.uint8), np.arange(len(rows))
+    by_order = np.lexsort(rows[0].T[::-1])
+    batch = pa.record_batch({"order": [b"\0\0" + rows[0][i].tobytes() for i in by_order], "id": rows[2][by_order],
+                             "sketch": [rows[1][i].tobytes() for i in by_order]})
+    assert len(by_order) > near_duplicates.CROWDED
+    tied = {tuple(sorted(x.values())) for part in near_duplicates._tie_sorted(iter([batch[:2500], batch[2500:]]))
+            for x in part.to_pylist()}
+    assert len(tied & {(i, i + 3000) for i in range(3000)}) >= 2990
+    assert len(tied) <= 3000
+
+
 def test_repetition_counts_equal_a_plain_count(docs):
     texts = [r.text for r in docs.where("doc_id != 5007 or doc_id is null").collect()]
     got = repetition.measured(pa.array(texts))
