@@ -98,14 +98,10 @@ def _after_each(step: np.ndarray) -> np.ndarray:
     return shares.T.reshape(-1)[:n]
 
 
-def marginals(energy: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Probability of state toxic at each token, by forward-backward over chains laid end to end.
-
-    ``energy`` is the log weight of state toxic at each token, ``opens`` marks
-    the first token of each chain, ``moves`` holds the log transition weights.
-    """
+def _both_ways(energy: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share of state toxic at each token, in the weights of all up to it and in those of what follows it."""
     if not len(energy):
-        return np.zeros(0)
+        return np.zeros(0), np.zeros(0)
     weight = np.exp(np.clip(energy, -30, 30))
     step = np.repeat(np.exp(moves)[:, :, None], len(energy), axis=2)
     step[:, :, opens] = 1.0                      # nothing passes from one chain to the next
@@ -118,10 +114,33 @@ def marginals(energy: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> np.nd
     behind = np.full(len(energy), 0.5)
     if len(energy) > 1:
         behind[:-1] = _after_each(backward.transpose(1, 0, 2)[:, :, ::-1])[::-1]
+    return ahead, behind
+
+
+def _joined(ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
     toxic = ahead * behind
     return toxic / (toxic + (1 - ahead) * (1 - behind))
 
 
+def marginals(energy: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probability of state toxic at each token, by forward-backward over chains laid end to end.
+
+    ``energy`` is the log weight of state toxic at each token, ``opens`` marks
+    the first token of each chain, ``moves`` holds the log transition weights.
+    """
+    return _joined(*_both_ways(energy, opens, moves))
+
+
+def expectations(energy: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``marginals``, and the expected number of steps from state i to state j within chains, as (2, 2)."""
+    ahead, behind = _both_ways(energy, opens, moves)
+    weight = np.exp(np.clip(energy[1:], -30, 30))
+    before = np.stack([1 - ahead[:-1], ahead[:-1]])
+    after = np.stack([1 - behind[1:], behind[1:] * weight])
+    both = before[:, None] * np.exp(moves)[:, :, None] * after[None]
+    return _joined(ahead, behind), (both / both.sum(axis=(0, 1)))[:, :, ~opens[1:]].sum(axis=2)
+
+
 def _evidence(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Per document: a constant, the largest marginal, and the expected number of toxic tokens (damped)."""
     rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -183,14 +202,10 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field | None:
     speed, speed_other = np.full(len(used), 1e-6), np.full(5, 1e-6)
     for _ in range(_EPOCHS):
         energy, moves = weights[index].sum(axis=1) + other[0], other[1:].reshape(2, 2)
-        p = marginals(energy, opens, moves)
+        p, steps = expectations(energy, opens, moves)
         error = labels - p
         slope = np.bincount(index.reshape(-1), np.repeat(error, slots.shape[1]), minlength=len(used)) - 0.05 * weights
-        # Expected transitions, with the marginals of neighbours taken together by their transition weights.
-        joint = np.exp(moves)[:, :, None] * np.stack([np.stack([(1 - p[:-1]) * (1 - p[1:]), (1 - p[:-1]) * p[1:]]),
-                                                      np.stack([p[:-1] * (1 - p[1:]), p[:-1] * p[1:]])])
-        expected = (joint / joint.sum(axis=(0, 1)))[:, :, inner].sum(axis=2)
-        slope_other = np.r_[error.sum(), (pairs - expected).reshape(-1)] - 0.05 * other
+        slope_other = np.r_[error.sum(), (pairs - steps).reshape(-1)] - 0.05 * other
         speed += slope ** 2
         speed_other += slope_other ** 2
         weights += 0.5 * slope / np.sqrt(speed)

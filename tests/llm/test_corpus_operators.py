@@ -231,6 +231,21 @@ def test_marginals_equal_a_sum_over_all_state_sequences():
     assert toxicity.marginals(energy, opens, moves) == pytest.approx(np.concatenate(parts))
 
 
+def test_expected_transitions_equal_a_sum_over_all_state_sequences():
+    pick = np.random.default_rng(3)
+    energy, moves, opens = pick.normal(0, 2, 8), pick.normal(0, 1, (2, 2)), np.isin(np.arange(8), [0, 5])
+    total, steps = 0, np.zeros((2, 2))
+    for states in np.ndindex(*[2] * 8):
+        inner = [(states[t], states[t + 1]) for t in range(7) if not opens[t + 1]]
+        w = np.exp(sum(energy[t] for t in range(8) if states[t]) + sum(moves[step] for step in inner))
+        total += w
+        for step in inner:
+            steps[step] += w
+    found, expected = toxicity.expectations(energy, opens, moves)
+    assert expected == pytest.approx(steps / total)
+    assert found == pytest.approx(toxicity.marginals(energy, opens, moves))
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 300)
     monkeypatch.setattr(neighbours, "LEAF", 16)
