@@ -9,7 +9,7 @@ import pytest
 
 from marquee.operators.booking_curve import booking_curve
 from marquee.operators.title_links import link_titles
-from marquee.plans import events
+from marquee.plans import events, movies
 from tests.helpers import duck_tables, rows_of, sql_rows
 
 
@@ -56,6 +56,11 @@ def test_links_equal_comparing_all_titles(spark):
     assert {distance for *_, distance in want} == {None, 0, 1, 2}
 
 
+def test_titles_are_not_broadcast(spark, small_dir):
+    plan = movies.film_title_links(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_changes_at_one_instant_count_as_one(spark):
     day = datetime.datetime(2024, 3, 1, 10)
     later = day + datetime.timedelta(1)
