@@ -64,6 +64,13 @@ def test_request_rate_stream_counts_each_request_once(spark, odd_dir, scratch):
     assert got == expected
 
 
+def test_request_rates_keep_no_row_in_streaming_state(spark, small_dir, scratch):
+    requests = adm.table_stream(spark, f"{small_dir}/attendance.parquet")
+    stream = rr.start_request_rate(requests, f"{scratch}/out", f"{scratch}/ckpt")
+    stream.awaitTermination()
+    assert not stream.lastProgress["stateOperators"]
+
+
 def test_admission_stream_with_compacted_pairs_equals_batch(spark, odd_dir, scratch):
     t = read_tables(spark, odd_dir, "attendance", "shows", "venues", "attendees")
     requests = t["attendance"]
