@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from marquee.operators.core import core_numbers
 from marquee.operators.reports import refresh_sold_out
 from marquee.plans import graph, movies
 from marquee.sources.tables import MOVIE_CSV_COLUMNS, read_table
@@ -36,6 +37,22 @@ def test_cores_equal_peeling(spark, request, tables):
     assert got == {(a, len(b), cores[a]) for a, b in neighbours.items()}
 
 
+def test_cores_of_a_long_chain(spark, scratch):
+    # Members of the chain change one by one, from its loose end up to the group that holds it.
+    chain = [(f"c{n:02}", f"c{n + 1:02}") for n in range(12)]
+    pairs = chain + list(combinations(["c12", "x", "y", "z"], 2)) + [("c00", "left"), ("alone", "alone")]
+    neighbours = {}
+    for a, b in pairs:
+        neighbours.setdefault(a, set()).update({b} - {a})
+        neighbours.setdefault(b, set()).update({a} - {b})
+    links = spark.createDataFrame([(a, b) for a in neighbours for b in neighbours[a]], "id string, other string")
+    members = spark.createDataFrame([(a,) for a in neighbours], "id string")
+    cores = peeled(neighbours)
+    got = {tuple(r) for r in core_numbers(members, links, scratch).collect()}
+    assert got == {(a, len(b), cores[a]) for a, b in neighbours.items()}
+    assert {kind for _, kind in spark.read.parquet(f"{scratch}/links").dtypes} == {"bigint"}    # names are not moved in every round
+
+
 def test_movie_csv_import_keeps_every_line_as_it_is(spark, scratch):
     # Made-up values that are easily changed on the way.
     values = [" outer ", "a,b", 'say "x"', "back\\slash", "two\nlines", "crlf\r\nhere", "a|b", "no-break ", "123.0", "", "é"]
