@@ -112,17 +112,22 @@ def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_keys(table: str, df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """(table_name, row_key, copies, differing) for key values held by several rows.
 
-    ``differing`` is true when the copies are not all equal in every column.
-    Counting distinct whole rows per key is an aggregation with a partial
-    step, so a key with many identical copies is reduced map-side.
+    ``differing`` is true when the copies are not all equal in every column:
+    when a column's least and greatest value differ, or only some are null.
+    This needs one small row per key instead of every distinct whole row, and
+    a key with many copies is reduced before the shuffle.
     """
     key = key or PRIMARY_KEYS[table]
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"),
-                                 F.count_distinct(whole).alias("_versions"))
+    rest = [c for c in df.columns if c not in key]
+    bounds = [f(c).alias(f"_{n}_{c}") for c in rest for n, f in (("least", F.min), ("most", F.max), ("filled", F.count))]
+    differing = F.lit(False)
+    for c in rest:
+        some_null = (F.col(f"_filled_{c}") > 0) & (F.col(f"_filled_{c}") < F.col("copies"))
+        differing = differing | some_null | ~F.col(f"_least_{c}").eqNullSafe(F.col(f"_most_{c}"))
+    return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), *bounds)
             .filter(F.col("copies") > 1)
             .select(F.lit(table).alias("table_name"), key_text(key).alias("row_key"), "copies",
-                    (F.col("_versions") > 1).alias("differing")))
+                    differing.alias("differing")))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:

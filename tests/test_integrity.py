@@ -67,3 +67,12 @@ def test_existing_keys_and_strict_mode(spark):
     except ig.RuleViolation:
         return
     raise AssertionError("strict mode must raise")
+
+
+def test_unique_keys_take_one_row_per_key(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "a", None), (2, "a", 5), (3, "a", 5), (3, "b", 5), (4, "a", 5), (5, None, 1), (5, None, 1)],
+                                 "id long, name string, size int")
+    found = ig.duplicate_keys("rows", rows, ["id"])
+    assert sorted(map(tuple, found.collect())) == [("rows", "1", 2, False), ("rows", "2", 2, True), ("rows", "3", 2, True), ("rows", "5", 2, False)]
+    # Distinct whole rows would have to be brought together first.
+    assert ig.duplicate_keys("rows", rows, ["id"])._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
