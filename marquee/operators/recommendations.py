@@ -5,51 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Activities of one person that are paired in one task; those of more active people are split.
-BLOCK = 200
+from marquee.session import new_run_dir
 
+# Activities of one person that are handed on in one row.
+BLOCK = 10_000
+# Meetings of two activities in one person that a task counts; it holds fewer counts than that.
+MEETINGS = 2_000_000
 
-def shared_members(members: DataFrame, group: str, member: str, block: int = BLOCK) -> DataFrame:
-    """(a, b, shared): members that two groups share, for a < b with at least one.
 
-    ``members`` holds distinct (group, member) rows.  Groups only meet through
-    a member of both.  A member of n groups gives n*n/2 pairs; where n exceeds
-    ``block``, the groups are dealt into blocks and each two blocks are paired
-    on their own, so no row and no task holds all of them.
-    """
-    busy = (members.groupBy(member).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
-            .select(member, F.ceil(F.col("_n") / F.lit(block)).cast("int").alias("_blocks")))
-    dealt = (members.join(busy, member, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-             .withColumn("_own", F.pmod(F.xxhash64(group), F.col("_blocks")).cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
-    first = F.col("_own") <= F.col("_other")
-    met = (dealt.groupBy(member, F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
-           .agg(F.sort_array(F.collect_list(F.when(first, F.col(group)))).alias("_a"),
-                F.sort_array(F.collect_list(F.when(~first | (F.col("_own") == F.col("_other")), F.col(group)))).alias("_b")))
-    # Within one block both lists are the same, and each pair is taken once.
-    pairs = (met.where((F.size("_a") > 0) & (F.size("_b") > 0)).select("_i", "_j", F.explode("_a").alias("_x"), "_b")
-             .select("_i", "_j", "_x", F.explode("_b").alias("_y"))
-             .where((F.col("_i") != F.col("_j")) | (F.col("_x") < F.col("_y"))))
-    return (pairs.groupBy(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
-            .agg(F.count(F.lit(1)).alias("shared")))
-
-
-def similar_activities(pairs: DataFrame, shows: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
+def similar_activities(pairs: DataFrame, shows: DataFrame, k: int = 5, block: int = BLOCK, meetings: int = MEETINGS) -> DataFrame:
     """The ``k`` activities whose audience overlaps most with each activity's own.
 
     ``pairs`` are the admitted (show_id, attendee_id).  similarity is the
     number of people in both audiences over those in either; ties go to the
     smaller id.  Activities that share nobody with another have no rows.
+
+    Activities only meet through a person of both audiences, and a person of n
+    activities makes them meet n*n times.  So it isn't meetings that are
+    shuffled: the activities are dealt into as many parts as it takes to count
+    about ``meetings`` in each, and a part gets every person's activities once,
+    however many of that person's activities belong to it.
     """
-    audience = (pairs.join(shows.select("show_id", "activity_id"), "show_id").select("activity_id", "attendee_id").distinct())
+    path = f"{new_run_dir(pairs.sparkSession, 'similar_activities')}/audience"
+    (pairs.join(shows.select("show_id", "activity_id"), "show_id").where("activity_id is not null")
+     .select("activity_id", "attendee_id").distinct().write.parquet(path))
+    audience = pairs.sparkSession.read.parquet(path)
+    total = audience.groupBy("attendee_id").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    parts = -(-total // meetings) or 1
     sizes = audience.groupBy("activity_id").agg(F.count(F.lit(1)).alias("size"))
-    shared = (shared_members(audience, "activity_id", "attendee_id", block)
-              .join(sizes.select(F.col("activity_id").alias("a"), F.col("size").alias("size_a")), "a")
-              .join(sizes.select(F.col("activity_id").alias("b"), F.col("size").alias("size_b")), "b")
-              .withColumn("similarity", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))))
-    both_ways = shared.select(F.explode(F.array(F.struct(F.col("a").alias("activity_id"), F.col("b").alias("other_activity_id")),
-                                                F.struct(F.col("b").alias("activity_id"), F.col("a").alias("other_activity_id")))).alias("p"),
-                              "shared", "similarity")
-    best = Window.partitionBy("activity_id").orderBy(F.desc("similarity"), "other_activity_id")
-    return (both_ways.select("p.*", "shared", "similarity").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    people = (audience.join(sizes, "activity_id").repartition("attendee_id")
+              .groupBy("attendee_id", F.pmod(F.xxhash64("activity_id"), F.lit(parts)).cast("int").alias("part"))
+              .agg(F.sort_array(F.collect_list(F.struct("activity_id", "size"))).alias("own"))
+              .groupBy("attendee_id").agg(F.collect_list(F.struct("part", "own")).alias("parts"))
+              .withColumn("all", F.flatten("parts.own")))
+    # Ids and sizes in arrays of their own take less room than an array of both.
+    met = (people.select("parts", "all", F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(block))).alias("start"))
+           .select("parts", F.slice("all", F.col("start"), F.lit(block)).alias("others"))
+           .select(F.explode("parts").alias("p"), F.col("others.activity_id").alias("others"), F.col("others.size").alias("sizes"))
+           .select("p.part", F.col("p.own.activity_id").alias("own"), F.col("p.own.size").alias("own_sizes"), "others", "sizes")
+           .repartitionById(parts, "part"))
+    shared = (met.select("part", F.inline(F.arrays_zip("own", "own_sizes")).alias("activity_id", "size"), "others", "sizes")
+              .select("part", "activity_id", "size", F.inline(F.arrays_zip("others", "sizes")).alias("other_activity_id", "other_size"))
+              .where("activity_id != other_activity_id")
+              .groupBy("part", "activity_id", "other_activity_id")
+              .agg(F.count(F.lit(1)).alias("shared"), F.first(F.col("size") + F.col("other_size")).alias("sizes"))
+              .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared"))))
+    best = Window.partitionBy("part", "activity_id").orderBy(F.desc("similarity"), "other_activity_id")
+    return (shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("activity_id", "rank", "other_activity_id", "shared", "similarity"))

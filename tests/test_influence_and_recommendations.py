@@ -74,3 +74,13 @@ def test_recommendations_equal_comparing_all_audiences(spark, block):
 def test_recommendations_match_sql(spark, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert rows_of(events.activity_recommendations(spark, folder)) == sql_rows(duck_tables(folder), events.ACTIVITY_RECOMMENDATIONS_SQL)
+
+
+def test_recommendations_shuffle_people_not_meetings(spark):
+    shows = spark.range(40).selectExpr("id as show_id", "id as activity_id")
+    pairs = shows.crossJoin(spark.range(30).withColumnRenamed("id", "attendee_id")).select("show_id", "attendee_id")
+    got = similar_activities(pairs, shows, meetings=5000)
+    assert {(r.activity_id, r.rank, r.other_activity_id, r.shared, r.similarity) for r in got.collect()} == {
+        (a, n + 1, b, 30, 1.0) for a in range(40) for n, b in enumerate([b for b in range(6) if b != a][:5])}
+    after_meeting = got._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
+    assert "Window" in after_meeting and "Exchange" not in after_meeting
