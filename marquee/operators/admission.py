@@ -22,7 +22,7 @@ already full are dropped before any sorting: their requests are all refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 16
@@ -88,19 +88,22 @@ def _pair_status(requests: DataFrame, shows: DataFrame, venues: DataFrame, atten
     with a map-side partial step: repeats and copies vanish before the
     shuffle), and only those pairs meet the show and attendee tables.
     """
-    pairs = requests.groupBy("show_id", "attendee_id").agg(F.min("request_id").alias("_first"))
+    status = requests.groupBy("show_id", "attendee_id").agg(F.min("request_id").alias("_first"))
     known = attendees.select("attendee_id").distinct().withColumn("_known", F.lit(True))
-    status = pairs.join(bookable_shows(shows, venues), "show_id", "left").join(known, "attendee_id", "left")
     if prior_admitted is not None:
+        # Earlier pairs are joined first: the pairs still lie as they were grouped.
+        prior_pairs = prior_admitted.select("show_id", "attendee_id").distinct().withColumn("_prior", F.lit(True))
+        status = status.join(prior_pairs, ["show_id", "attendee_id"], "left")
         if prior_taken is not None:
             taken = prior_taken.select("show_id", F.col("taken").alias("_taken"))
         else:
             taken = prior_admitted.groupBy("show_id").agg(F.count(F.lit(1)).alias("_taken"))
-        prior_pairs = prior_admitted.select("show_id", "attendee_id").distinct().withColumn("_prior", F.lit(True))
-        status = (status.join(taken, "show_id", "left").join(prior_pairs, ["show_id", "attendee_id"], "left")
-                  .withColumn("_seats", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0))))
+        places = bookable_shows(shows, venues).join(taken, "show_id", "left").withColumn(
+            "_seats", F.col("capacity") - F.coalesce(F.col("_taken"), F.lit(0))).drop("_taken")
     else:
-        status = status.withColumn("_prior", F.lit(None).cast("boolean")).withColumn("_seats", F.col("capacity"))
+        status = status.withColumn("_prior", F.lit(None).cast("boolean"))
+        places = bookable_shows(shows, venues).withColumn("_seats", F.col("capacity"))
+    status = status.join(places, "show_id", "left").join(known, "attendee_id", "left")
     candidates = status.filter(F.col("capacity").isNotNull() & F.col("_known").isNotNull() & F.col("_prior").isNull())
     seated = first_in_group(candidates.select("show_id", "attendee_id", F.col("_first").alias("request_id"), "_seats"),
                             "show_id", "request_id", "_seats", block_size)
@@ -119,7 +122,8 @@ def seat(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: Da
 
 def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
           prior_admitted: DataFrame | None = None,
-          block_size: int = DEFAULT_BLOCK_SIZE, prior_taken: DataFrame | None = None) -> DataFrame:
+          block_size: int = DEFAULT_BLOCK_SIZE, prior_taken: DataFrame | None = None,
+          of_copies: dict[str, Column] | None = None) -> DataFrame:
     """Decide every distinct request: (request_id, show_id, attendee_id, admitted, reason).
 
     ``requests`` needs request_id, show_id and attendee_id; rows repeated under
@@ -129,6 +133,7 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     decided batch by batch with the same result as one pass.  It only has to
     hold the earlier pairs that this batch requests again; ``prior_taken``
     (show_id, taken) then gives the seats already taken per show.
+    ``of_copies`` adds columns: aggregates over the copies of each request.
     """
     status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size, prior_taken)
     status = status.join(seated.withColumn("_seated", F.lit(True)), ["show_id", "attendee_id"], "left")
@@ -136,7 +141,9 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     # requested very many times spreads over tasks by request id, and the join
     # back to the pair status stays free to be split by skew-join handling
     # (an aggregation after the join would pin a hot pair to one task).
-    distinct_requests = requests.select("request_id", "show_id", "attendee_id").distinct()
+    key, further = ["request_id", "show_id", "attendee_id"], of_copies or {}
+    distinct_requests = (requests.groupBy(*key).agg(*[column.alias(name) for name, column in further.items()]) if further
+                         else requests.select(*key).distinct())
     rows = distinct_requests.join(status, ["show_id", "attendee_id"])
     reason = (F.when(F.col("capacity").isNull(), F.lit(UNKNOWN_SHOW))
               .when(F.col("_known").isNull(), F.lit(UNKNOWN_ATTENDEE))
@@ -144,8 +151,7 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
               .when((F.col("request_id") == F.col("_first")) & F.col("_seated"), F.lit(None).cast("string"))
               .when(F.col("_seated"), F.lit(DUPLICATE))
               .otherwise(F.lit(FULL)))
-    return rows.select("request_id", "show_id", "attendee_id", reason.isNull().alias("admitted"),
-                       reason.alias("reason"))
+    return rows.select(*key, reason.isNull().alias("admitted"), reason.alias("reason"), *further)
 
 
 def admitted_pairs(decisions: DataFrame) -> DataFrame:

@@ -260,16 +260,10 @@ def _decided_requests(requests: DataFrame, stored: DataFrame | None, parents: di
     of an accepted request are quarantined as ``repeated_request``.
     """
     key = ["request_id", "show_id", "attendee_id"]
-    prior = taken = None
-    if stored is not None:
-        # Only the pairs and shows that are asked for again.
-        prior = stored.select("show_id", "attendee_id").join(requests, ["show_id", "attendee_id"], "left_semi")
-        taken = (stored.join(requests.select("show_id").distinct(), "show_id", "left_semi")
-                 .groupBy("show_id").agg(F.count(F.lit(1)).alias("taken")))
-    decided = admission.admit(requests, parents["shows"], parents["venues"], parents["attendees"], prior, prior_taken=taken)
-    copies = requests.groupBy(*key).agg(F.min("requested_at").alias("requested_at"), F.count(F.lit(1)).alias("_n"))
+    decided = admission.admit(requests, parents["shows"], parents["venues"], parents["attendees"], stored,
+                              of_copies={"requested_at": F.min("requested_at"), "_n": F.count(F.lit(1))})
     extra = F.col("_extra") == 1
-    return (decided.join(copies, key)
+    return (decided.where("request_id is not null")
             .withColumn("_extra", F.explode(F.when(F.col("admitted") & (F.col("_n") > 1), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
             .select(*key, "requested_at",
                     F.when(extra, F.col("_n") - 1).when(F.col("admitted"), F.lit(1)).otherwise(F.col("_n")).cast("bigint").alias("copies"),

@@ -1,11 +1,14 @@
 """Admission against a plain sequential walk over the requests."""
 
+import datetime
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
 from marquee.operators import admission
+from marquee.plans.integrity import _decided_requests
 
 
 def walk(requests, capacity, people):
@@ -120,3 +123,25 @@ def test_first_in_group_keeps_the_ranked_prefix(spark):
         mine = sorted(o for gg, o, _ in rows if gg == g)
         expected += [(g, o) for o in mine[:max(lim, 0)]]
     assert got == sorted(expected)
+
+
+def tables_of_one_show(spark):
+    return {"shows": spark.createDataFrame([(1, 1)], "show_id long, venue_id long"),
+            "venues": spark.createDataFrame([(1, 2)], "venue_id long, capacity long"),
+            "attendees": spark.createDataFrame([(a,) for a in range(5)], "attendee_id long")}
+
+
+def shuffles_by_request(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(request_id")
+
+
+def test_loaded_requests_are_gathered_once(spark):
+    asked = "request_id long, show_id long, attendee_id long, requested_at timestamp_ntz"
+    at = datetime.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(1, 1, 0, at), (2, 1, 1, at), (2, 1, 1, at), (3, 1, 2, at), (4, 1, 3, at)], asked)
+    stored = spark.createDataFrame([(0, 1, 0, at)], asked)
+    got = _decided_requests(requests, stored, tables_of_one_show(spark))
+    assert shuffles_by_request(got) == 1
+    assert {(r.request_id, r.copies, r.reason, r.outcome) for r in got.collect()} == {
+        (1, 1, "duplicate", "quarantine"), (2, 1, None, "accepted"), (2, 1, "repeated_request", "quarantine"),
+        (3, 1, "full", "quarantine"), (4, 1, "full", "quarantine")}
