@@ -123,7 +123,7 @@ def seat(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: Da
 def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: DataFrame,
           prior_admitted: DataFrame | None = None,
           block_size: int = DEFAULT_BLOCK_SIZE, prior_taken: DataFrame | None = None,
-          of_copies: dict[str, Column] | None = None) -> DataFrame:
+          of_copies: dict[str, Column] | None = None, repeated: bool = True) -> DataFrame:
     """Decide every distinct request: (request_id, show_id, attendee_id, admitted, reason).
 
     ``requests`` needs request_id, show_id and attendee_id; rows repeated under
@@ -134,6 +134,7 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     hold the earlier pairs that this batch requests again; ``prior_taken``
     (show_id, taken) then gives the seats already taken per show.
     ``of_copies`` adds columns: aggregates over the copies of each request.
+    Without copies in ``requests``, ``repeated=False`` saves looking for them.
     """
     status, seated = _pair_status(requests, shows, venues, attendees, prior_admitted, block_size, prior_taken)
     status = status.join(seated.withColumn("_seated", F.lit(True)), ["show_id", "attendee_id"], "left")
@@ -142,8 +143,11 @@ def admit(requests: DataFrame, shows: DataFrame, venues: DataFrame, attendees: D
     # back to the pair status stays free to be split by skew-join handling
     # (an aggregation after the join would pin a hot pair to one task).
     key, further = ["request_id", "show_id", "attendee_id"], of_copies or {}
-    distinct_requests = (requests.groupBy(*key).agg(*[column.alias(name) for name, column in further.items()]) if further
-                         else requests.select(*key).distinct())
+    distinct_requests = requests.select(*key)
+    if further:
+        distinct_requests = requests.groupBy(*key).agg(*[column.alias(name) for name, column in further.items()])
+    elif repeated:
+        distinct_requests = distinct_requests.distinct()
     rows = distinct_requests.join(status, ["show_id", "attendee_id"])
     reason = (F.when(F.col("capacity").isNull(), F.lit(UNKNOWN_SHOW))
               .when(F.col("_known").isNull(), F.lit(UNKNOWN_ATTENDEE))

@@ -103,12 +103,13 @@ def start_admission(requests: DataFrame, shows: DataFrame, venues: DataFrame, at
         # The batch feeds several actions; keep it once instead of re-running
         # the source scan and the deduplication state step for each.
         batch = batch.withColumn("bucket", pair_bucket()).persist()
-        buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
-        earlier = prior_pairs(spark, out_dir, batch_id, buckets)
         prior_taken = latest_committed(spark, f"{out_dir}/taken", TAKEN, before=batch_id)
-        decided = admission.admit(batch.drop("bucket"), shows, venues, attendees,
-                                  prior_admitted=earlier.select("show_id", "attendee_id"),
-                                  prior_taken=prior_taken)
+        prior = {}
+        if latest_attempt(spark, f"{out_dir}/taken", before=batch_id):
+            buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())
+            earlier = prior_pairs(spark, out_dir, batch_id, buckets)
+            prior = {"prior_admitted": earlier.select("show_id", "attendee_id"), "prior_taken": prior_taken}
+        decided = admission.admit(batch.drop("bucket"), shows, venues, attendees, repeated=False, **prior)
         outcome = F.when(F.col("admitted"), F.lit("attendance")).otherwise(F.lit("quarantine")).alias("outcome")
         decisions = new_attempt(f"{out_dir}/decisions", batch_id)
         decided.select("*", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(decisions)

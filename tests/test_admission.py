@@ -145,3 +145,10 @@ def test_loaded_requests_are_gathered_once(spark):
     assert {(r.request_id, r.copies, r.reason, r.outcome) for r in got.collect()} == {
         (1, 1, "duplicate", "quarantine"), (2, 1, None, "accepted"), (2, 1, "repeated_request", "quarantine"),
         (3, 1, "full", "quarantine"), (4, 1, "full", "quarantine")}
+
+
+def test_requests_without_copies_are_not_gathered(spark):
+    requests = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 1, 2)], "request_id long, show_id long, attendee_id long")
+    got = admission.admit(requests, **tables_of_one_show(spark), repeated=False)
+    assert shuffles_by_request(got) == 0
+    assert {(r.request_id, r.reason) for r in got.collect()} == {(1, None), (2, "duplicate"), (3, None), (4, "full")}
