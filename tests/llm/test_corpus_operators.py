@@ -369,6 +369,29 @@ def test_losses_equal_a_plain_count_also_for_rare_words(docs, spark, monkeypatch
             assert got[i][side] == pytest.approx(np.mean(losses)), (side, i)
 
 
+def test_texts_without_known_words_are_scored_beside_others(docs, spark):
+    made_up = spark.createDataFrame([(1, "sun sea sun sea"), (2, "tax law tax law")], "doc_id long, text string")
+    models = language_model.train(made_up, made_up.where("doc_id = 1"))
+    unknown = spark.createDataFrame([(i, f"new{i} word{i}") for i in range(40)] + [(None, "sun sea"), (7, "sun sea")], made_up.schema)
+    got = language_model.score(unknown, models).collect()
+    assert len(got) == 42 and all(r.n_tokens == 2 and r.score is not None for r in got)
+    assert len({round(r.score, 9) for r in got}) == 2 and sorted(got, key=lambda r: r.score)[0].score < 0
+
+
+def test_training_leaves_no_shuffled_pairs_on_disk(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        paths = [files.apply(i).getPath() for i in range(files.size())]
+        return {path: os.path.getsize(path) for path in paths if path.endswith(".data") and os.path.exists(path)}
+
+    pick = random.Random(8)
+    made_up = spark.createDataFrame([(i, " ".join(f"w{pick.randrange(3000)}" for _ in range(2000))) for i in range(20)],
+                                    "doc_id long, text string")
+    before = shuffled()
+    language_model.train(made_up, made_up.where("doc_id < 5"))
+    assert sum(size for path, size in shuffled().items() if path not in before) < 20_000
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     path = queries.tokenizer_file(queries.TOKENIZER)
